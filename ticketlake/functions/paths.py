@@ -45,3 +45,13 @@ def batch_id(paths: Column, length: int = 8) -> Column:
     ``paths`` is an ``array<string>``; sorting makes the name independent of listing order.
     """
     return F.substring(F.md5(F.array_join(F.sort_array(paths), ",")), 1, length)
+
+
+def decode_file_uri(uri: Column) -> Column:
+    """A file URI as Spark reports it (``file:/a/call%20logs/x.csv``) back to a plain path.
+
+    Spark percent-encodes spaces but leaves ``+`` alone, while URL decoding would turn
+    ``+`` into a space, so ``+`` is protected first.
+    """
+    decoded = F.try_url_decode(F.regexp_replace(uri, r"\+", "%2B"))
+    return F.regexp_replace(decoded, r"^file:(//)?", "")
