@@ -156,9 +156,14 @@ def test_stream_resumes_without_repeating_or_losing_files(spark, workdir):
     kw = dict(fact_root=f"{root}/stream/fact", checkpoint=f"{root}/stream/checkpoint", max_files_per_trigger=1)
     run_complaint_stream(spark, {"call_logs": folder}, {"call_logs": schema}, **kw)
     spark.createDataFrame(rows[4:], schema).coalesce(1).write.parquet(f"{folder}/f3")
-    facts = run_complaint_stream(spark, {"call_logs": folder}, {"call_logs": schema}, **kw)
-    got = sorted((r["complaint_id"], r["resolution_status"]) for r in facts.read().collect())
-    assert got == [("X", "Resolved"), ("Y", "Backlog"), ("Z", "Backlog")]
-    last = facts.latest_number()
-    facts = run_complaint_stream(spark, {"call_logs": folder}, {"call_logs": schema}, **kw)
-    assert facts.latest_number() == last
+    log = run_complaint_stream(spark, {"call_logs": folder}, {"call_logs": schema}, **kw)
+    expected = [("X", "Resolved"), ("Y", "Backlog"), ("Z", "Backlog")]
+    got = sorted((r["complaint_id"], r["resolution_status"]) for r in log.read_fact().collect())
+    assert got == expected
+    batches = {r[0] for r in spark.read.parquet(log.changes).select("batch_id").distinct().collect()}
+    assert len(batches) >= 3
+    log.compact()
+    assert sorted((r["complaint_id"], r["resolution_status"]) for r in log.read_fact().collect()) == expected
+    log = run_complaint_stream(spark, {"call_logs": folder}, {"call_logs": schema}, **kw)
+    again = {r[0] for r in spark.read.parquet(log.changes).select("batch_id").distinct().collect()}
+    assert again == batches

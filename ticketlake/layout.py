@@ -59,3 +59,23 @@ class LakeLayout:
     @property
     def table_names(self) -> list[str]:
         return list(self.prefixes)
+
+
+# Lake column names (source headers after normalization) -> raw column names, per raw table.
+# Lake files keep the names their sources use; loading binds them to the raw tables by name.
+LAKE_RENAMES: dict[str, dict[str, str]] = {
+    "customers": {"dateofbirth": "date_of_birth"},
+    "agents": {},
+    "call_logs": {
+        "callid": "call_id", "customerid": "customer_id", "agentid": "agent_id",
+        "resolutionstatus": "resolution_status", "calllogsgenerationdate": "call_logs_generation_date",
+    },
+    "webforms": {
+        "customerid": "customer_id", "agentid": "agent_id", "resolutionstatus": "resolution_status",
+        "webformgenerationdate": "webform_generation_date",
+    },
+    "social_media": {
+        "customerid": "customer_id", "agentid": "agent_id", "resolutionstatus": "resolution_status",
+        "mediacomplaintgenerationdate": "media_complaint_generation_date",
+    },
+}

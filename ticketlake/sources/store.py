@@ -118,11 +118,11 @@ class RawTable:
     def replace_versions(self, rows: DataFrame) -> None:
         """Write rows carrying ``_file_version``; each version present replaces its partition.
 
-        Uses dynamic partition overwrite, so versions not present are untouched. Rows are not
-        shuffled first: every read task writes its own files per version, which keeps one
-        very large lake file spread over many tasks.
+        Uses dynamic partition overwrite, so versions not present are untouched. The rebalance
+        hint gathers each version's rows into few tasks (few files per partition) while
+        adaptive execution still splits a very large lake file over several tasks.
         """
-        (rows.select(*self.stored_schema.fieldNames()).write
+        (rows.select(*self.stored_schema.fieldNames()).hint("rebalance", VERSION_COLUMN).write
          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(VERSION_COLUMN).parquet(self.root))
 
