@@ -167,3 +167,12 @@ def test_stream_resumes_without_repeating_or_losing_files(spark, workdir):
     log = run_complaint_stream(spark, {"call_logs": folder}, {"call_logs": schema}, **kw)
     again = {r[0] for r in spark.read.parquet(log.changes).select("batch_id").distinct().collect()}
     assert again == batches
+
+
+def test_ensure_tables_creates_empty_tables_once(spark, workdir):
+    wh = loadjob.Warehouse(spark, f"{workdir}/fresh")
+    wh.ensure_tables()
+    assert wh.ledger.read().count() == 0 and wh.table("customers").count() == 0
+    assert wh.table("call_logs").columns == raw_schema("call_logs").fieldNames()
+    wh.ensure_tables()
+    assert wh.ledger.latest_number() == 0

@@ -60,6 +60,18 @@ def relationships(child: DataFrame, column: str, parent: DataFrame, field: str)
     return orphans.select(*child.columns)
 
 
+def orphan_count(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """One row ``f``: the number of child rows whose non-NULL key has no parent.
+
+    Child rows are counted per key first (partial counts per task), so only one row per
+    key and task reaches the anti join, however many rows a hot key holds.
+    """
+    per_key = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    keys = parent.select(F.col(field).alias(column))
+    orphans = per_key.join(keys, column, "left_anti")
+    return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("f"))
+
+
 def _row(rule: Rule, failures: Column) -> Column:
     return F.struct(F.lit(rule.model).alias("model"), F.lit(rule.column).alias("column_name"),
                     F.lit(rule.kind).alias("rule"), failures.cast("bigint").alias("failures"))
@@ -89,8 +101,7 @@ def run_checks(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFr
             n = unique(models[rule.model], rule.column).agg(F.count(F.lit(1)).alias("f"))
             parts.append(n.select(F.inline(F.array(_row(rule, F.col("f"))))))
         elif rule.kind == RELATIONSHIPS:
-            orphans = relationships(models[rule.model], rule.column, models[rule.parent], rule.field)
-            n = orphans.agg(F.count(F.lit(1)).alias("f"))
+            n = orphan_count(models[rule.model], rule.column, models[rule.parent], rule.field)
             parts.append(n.select(F.inline(F.array(_row(rule, F.col("f"))))))
         else:
             raise ValueError(f"unknown rule kind {rule.kind!r}")
