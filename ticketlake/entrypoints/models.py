@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.operators import quality
-from ticketlake.plans import marts, staging
+from ticketlake.plans import marts, reports, staging
 from ticketlake.plans.rules import ACCEPTED_STATUSES, LIVE_RULES, STRICT_RULES
 from ticketlake.sources.tables import TableSet
 
@@ -174,3 +174,19 @@ def cross_channel_id_collisions(spark: SparkSession, tables_dir: str) -> DataFra
     """Complaint ids staged in more than one channel."""
     return marts.cross_channel_id_collisions(Models(spark, tables_dir).fact_complaints)
 
+
+
+def complaint_resolution_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resolution counts and times per channel and category, over current complaint states."""
+    return reports.resolution_summary(marts.latest_complaint_versions(Models(spark, tables_dir).fact_complaints))
+
+
+def agent_open_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open complaints per agent and channel, with the agent's current roster entry."""
+    m = Models(spark, tables_dir)
+    return reports.agent_open_backlog(marts.latest_complaint_versions(m.fact_complaints), m.dim_agents)
+
+
+def daily_complaint_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and distinct complaints per complaint day and channel."""
+    return reports.daily_intake(Models(spark, tables_dir).fact_complaints)
