@@ -99,12 +99,14 @@ def test_parquet_lake_binds_columns_by_name(spark, workdir):
     os.makedirs(f"{root}/{P}", exist_ok=True)
     pq.write_table(pa.table({"resolution_status": ["Resolved"], "call_id": ["C1"], "extra": [1]}),
                    f"{root}/{P}one file.parquet")
-    pq.write_table(pa.table({"call_id": ["C2"], "agent_id": ["A2"]}), f"{root}/{P}two+2.parquet")
-    files = spark.createDataFrame([(P + "one file.parquet",), (P + "two+2.parquet",)], "object_key string")
+    os.makedirs(f"{root}/{P}lake_name=it%27s", exist_ok=True)
+    pq.write_table(pa.table({"call_id": ["C2"], "agentid": ["A2"]}), f"{root}/{P}lake_name=it%27s/two+2.parquet")
+    files = spark.createDataFrame([(P + "one file.parquet",), (P + "lake_name=it%27s/two+2.parquet",)],
+                                  "object_key string")
     got = {r["call_id"]: r for r in ParquetLake(spark, root).rows("call_logs", files).collect()}
     assert got["C1"]["resolution_status"] == "Resolved" and got["C1"]["agent_id"] is None
     assert got["C2"]["agent_id"] == "A2"
-    assert {r["source_file"] for r in got.values()} == {P + "one file.parquet", P + "two+2.parquet"}
+    assert {r["source_file"] for r in got.values()} == {P + "one file.parquet", P + "lake_name=it%27s/two+2.parquet"}
 
 
 def _staged(cid, ts, status="Backlog", channel="call"):

@@ -130,7 +130,7 @@ def test_grid_rows_bind_to_their_sheets_header(spark):
 
 def test_list_files_keeps_odd_names_and_filters_suffix(spark, workdir):
     root = _local(workdir)
-    for name in ("a b.csv", "x+y.CSV", "q'r.csv", "skip.json", "sub/deep.csv"):
+    for name in ("a b.csv", "x+y.CSV", "q'r.csv", "skip.json", "sub/deep.csv", "k=v%27s/p.csv"):
         _write(f"{root}/in/{name}", "h\n1\n")
     got = sorted(r["object_key"] for r in list_files(spark, f"{root}/in", ".csv").collect())
-    assert got == ["a b.csv", "q'r.csv", "sub/deep.csv", "x+y.CSV"]
+    assert got == ["a b.csv", "k=v%27s/p.csv", "q'r.csv", "sub/deep.csv", "x+y.CSV"]

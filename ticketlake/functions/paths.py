@@ -55,3 +55,8 @@ def decode_file_uri(uri: Column) -> Column:
     """
     decoded = F.try_url_decode(F.regexp_replace(uri, r"\+", "%2B"))
     return F.regexp_replace(decoded, r"^file:(//)?", "")
+
+
+def strip_file_scheme(path: Column) -> Column:
+    """A plain path as ``binaryFile`` reports it (not URI-encoded), without a ``file:`` scheme."""
+    return F.regexp_replace(path, r"^file:(//)?", "")
