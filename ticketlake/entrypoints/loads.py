@@ -2,7 +2,7 @@
 
 The landed feed tables serve as the lake's content and the landed ledger as the ledger an
 earlier loader left behind. Each run writes its raw tables and ledger snapshots under a new
-folder below the session's checkpoint root and returns what the contract of the run shows.
+folder below the session's checkpoint root and returns what that run reports.
 """
 
 from __future__ import annotations
