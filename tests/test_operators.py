@@ -255,3 +255,16 @@ def test_quality_rules_on_small_rows(spark):
     assert got == sorted([("c", "k", "not_null", 1, False), ("c", "k", "unique", 1, False),
                           ("c", "status", "accepted_values", 3, False),
                           ("c", "k", "relationships", 2, False)], key=repr)
+
+
+def test_skew_safe_left_join_matches_a_plain_left_join(spark):
+    from ticketlake.operators.skew import hot_keys, skew_safe_left_join
+
+    # One hot key with most rows, repeated identical rows, NULL keys and unknown keys.
+    big = spark.createDataFrame([("H", i % 3) for i in range(300)] + [("a", 1), ("b", 2), (None, 3), (None, 3),
+                                                                       ("zz", 4)], "k string, v int")
+    small = spark.createDataFrame([("H", "hot"), ("a", "A"), ("b", "B"), ("c", "C")], "k string, name string")
+    assert hot_keys(big, "k", 0.05) == ["H"]
+    got = rows(skew_safe_left_join(big, small, "k", fraction=0.05, buckets=4))
+    assert got == rows(big.join(small, "k", "left").select("k", "v", "name"))
+    assert len(got) == big.count()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions.text import clean_email
 from ticketlake.operators.dedup import latest_per_key, max_per_key
 from ticketlake.operators.merge import high_water_mark, newer_than, union_all, upsert
+from ticketlake.operators.skew import skew_safe_left_join
 from ticketlake.schemas import COMPLAINT_COLUMNS
 
 # Fact columns after the id and before the stamp: the tie-break order between two
@@ -74,17 +75,21 @@ def merge_fact(existing: DataFrame, staged: DataFrame, use_mark: bool = True,
     return upsert(existing, newest_per_complaint(delta), ["complaint_id"])
 
 
-def complaints_with_dimensions(fact: DataFrame, customers: DataFrame, agents: DataFrame) -> DataFrame:
+def complaints_with_dimensions(fact: DataFrame, customers: DataFrame, agents: DataFrame,
+                               hot_fraction: float = 0.01) -> DataFrame:
     """Each fact row with its customer's and agent's current attributes (NULL when unknown).
 
-    Both lookups are left joins on exact ids, so the row count equals the fact's. The
-    fact is the large, skewed side (one corporate customer holds a large share of calls);
-    AQE broadcasts a dimension when its measured size allows and otherwise splits the
-    skewed fact partitions of the sort-merge join.
+    Both lookups are left joins on exact ids, so the row count equals the fact's. The fact
+    is the large, skewed side: one corporate customer holds a large share of calls, and
+    many rows have no agent. Customers holding at least ``hot_fraction`` of the fact, and
+    NULL keys, are salted over several partitions (``operators.skew``); for agents only the
+    NULL keys are spread, which needs no counting pass. Adaptive execution still broadcasts
+    a dimension when its measured size allows.
     """
     cust = customers.select("customer_id", "customer_name", "gender", "email")
     agent = agents.select("agent_id", "agent_name", F.col("state").alias("agent_state"))
-    joined = fact.join(cust, "customer_id", "left").join(agent, "agent_id", "left")
+    with_customer = skew_safe_left_join(fact, cust, "customer_id", fraction=hot_fraction)
+    joined = skew_safe_left_join(with_customer, agent, "agent_id", hot=[])
     return joined.select(*COMPLAINT_COLUMNS, "customer_name", "gender", "email",
                          "agent_name", "agent_state")
 
