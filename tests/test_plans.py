@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from ticketlake.entrypoints import files, models
+from ticketlake.entrypoints import models
+from ticketlake.plans import marts
 
 
 def plan(df) -> str:
@@ -19,6 +20,10 @@ MODEL_RUNS = ["stg_call_logs", "dim_customers", "dim_agents", "fact_complaints_f
 
 
 def test_models_have_no_python_nodes(spark, small):
+    built = models.Models(spark, small)
+    for name in ("dim_customers", "dim_agents", "fact_complaints"):
+        text = plan(getattr(built, name))
+        assert "Python" not in text and "ArrowEval" not in text, name
     for name in MODEL_RUNS:
         text = plan(getattr(models, name)(spark, small))
         assert "Python" not in text and "ArrowEval" not in text, name
@@ -37,10 +42,11 @@ def test_staging_reads_only_needed_columns(spark, small):
 
 
 def test_latest_per_key_aggregates_partially_before_the_shuffle(spark, small):
-    text = formatted(models.dim_customers(spark, small))
+    text = formatted(models.Models(spark, small).dim_customers)
     assert "partial_max" in text
 
 
 def test_merge_mark_is_a_scalar_subquery(spark, small):
-    text = formatted(files.fact_complaints_merge(spark, small))
+    fact = models.Models(spark, small).fact_complaints
+    text = formatted(marts.merge_fact(fact, fact))
     assert "Subquery" in text and "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text

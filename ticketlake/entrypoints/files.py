@@ -1,7 +1,9 @@
 """File tracking, freshness and fact-merge runs over a folder of landed tables.
 
 The lake listing and the ledger say which files each raw table has loaded; the feed
-tables hold the rows of every file. Runs here return lazy DataFrames; none writes.
+tables hold the rows of every file. File-tracking runs return lazy DataFrames; the fact
+merges write the existing fact and the merged fact as consecutive snapshots in a fresh
+mart folder and return the merged snapshot.
 """
 
 from __future__ import annotations
@@ -9,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlake.jobs.marts import MartStore
 from ticketlake.layout import COMPLAINT_TABLES, LakeLayout
 from ticketlake.operators import files as fileops
 from ticketlake.operators.freshness import has_recent_load
 from ticketlake.operators.merge import high_water_mark, union_all
-from ticketlake.plans import marts, tracking
+from ticketlake.plans import tracking
+from ticketlake.session import new_workspace
 from ticketlake.sources.tables import TableSet
 
 DEFAULT_RUN_AT = "2026-01-01 06:00:00"
@@ -93,22 +97,24 @@ def fact_complaints_merge(spark: SparkSession, tables_dir: str,
     of all files stamped above its mark are reduced to the newest per id and upserted.
     """
     t = TableSet(spark, tables_dir)
-    existing = _existing_fact(t, layout)
+    store = MartStore(spark, new_workspace(spark, "fact-merge"))
+    store.write_fact(_existing_fact(t, layout))
     staged = tracking.staged_fact({name: t.raw(name) for name in COMPLAINT_TABLES})
-    return marts.merge_fact(existing, staged, use_mark=True)
+    return store.merge_fact(staged, use_mark=True)
 
 
 def fact_complaints_merge_unmarked(spark: SparkSession, tables_dir: str,
                                    layout: LakeLayout = LakeLayout()) -> DataFrame:
     """Incremental fact run over the rows of every pending file, whatever their stamps."""
     t = TableSet(spark, tables_dir)
-    existing = _existing_fact(t, layout)
+    store = MartStore(spark, new_workspace(spark, "fact-merge-unmarked"))
+    store.write_fact(_existing_fact(t, layout))
     pending = tracking.pending_for(t.listing(), t.ledger(), layout)
     delta = tracking.staged_fact({
         name: tracking.rows_of_files(t.raw(name), pending.where(F.col("table_name") == name))
         for name in COMPLAINT_TABLES
     })
-    return marts.merge_fact(existing, delta, use_mark=False)
+    return store.merge_fact(delta, use_mark=False)
 
 
 def late_files_below_mark(spark: SparkSession, tables_dir: str,

@@ -1,8 +1,10 @@
 """Staging, mart, quality and analysis runs over a folder of landed tables.
 
-Each function takes a session and the folder holding the feed tables, and returns the
-model as a lazy DataFrame; nothing is collected. The feed tables stand in for the raw
-tables (every landed row), as they hold the rows of every lake file ever written.
+Each function takes a session and the folder holding the feed tables. Staging views are
+published as views, dimensions and the full fact are written to a fresh mart folder under
+the checkpoint root and returned as written; analyses return lazy DataFrames. The feed
+tables serve as the raw tables (every landed row), as they hold the rows of every lake file
+ever written.
 """
 
 from __future__ import annotations
@@ -11,9 +13,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketlake.jobs.marts import MartStore
 from ticketlake.operators import quality
 from ticketlake.plans import marts, reports, staging
 from ticketlake.plans.rules import ACCEPTED_STATUSES, LIVE_RULES, STRICT_RULES
+from ticketlake.session import new_workspace
 from ticketlake.sources.tables import TableSet
 
 
@@ -102,24 +106,29 @@ def stg_social_media(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _staged_view(spark, tables_dir, "social_media")
 
 
+def _store(spark: SparkSession, purpose: str) -> MartStore:
+    return MartStore(spark, new_workspace(spark, purpose))
+
+
 def dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customer dimension: newest staged row per customer id."""
-    return Models(spark, tables_dir).dim_customers
+    """Customer dimension: newest staged row per customer id, published in full."""
+    return _store(spark, "dim-customers").publish_dimension("dim_customers", Models(spark, tables_dir).dim_customers)
 
 
 def dim_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Agent dimension: newest staged row per agent id."""
-    return Models(spark, tables_dir).dim_agents
+    """Agent dimension: newest staged row per agent id, published in full."""
+    return _store(spark, "dim-agents").publish_dimension("dim_agents", Models(spark, tables_dir).dim_agents)
 
 
 def dim_agents_column_max(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Older agent dimension: per-column maxima per agent id."""
-    return marts.dim_agents_column_max(Models(spark, tables_dir).stg_agents)
+    """Older agent dimension: per-column maxima per agent id, published in full."""
+    model = marts.dim_agents_column_max(Models(spark, tables_dir).stg_agents)
+    return _store(spark, "dim-agents-max").publish_dimension("dim_agents", model)
 
 
 def fact_complaints_full(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First full build of the complaint fact over all three channels."""
-    return Models(spark, tables_dir).fact_complaints
+    """First full build of the complaint fact over all three channels, written as snapshot 0."""
+    return _store(spark, "fact").write_fact(Models(spark, tables_dir).fact_complaints)
 
 
 def not_null_check(spark: SparkSession, tables_dir: str, model: str = "stg_call_logs",
