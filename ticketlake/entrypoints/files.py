@@ -2,8 +2,8 @@
 
 The lake listing and the ledger say which files each raw table has loaded; the feed
 tables hold the rows of every file. File-tracking runs return lazy DataFrames; the fact
-merges write the existing fact and the merged fact as consecutive snapshots in a fresh
-mart folder and return the merged snapshot.
+merges read the existing fact and write the merged fact as a new snapshot in a fresh mart
+folder, returning that snapshot.
 """
 
 from __future__ import annotations
@@ -98,9 +98,8 @@ def fact_complaints_merge(spark: SparkSession, tables_dir: str,
     """
     t = TableSet(spark, tables_dir)
     store = MartStore(spark, new_workspace(spark, "fact-merge"))
-    store.write_fact(_existing_fact(t, layout))
     staged = tracking.staged_fact({name: t.raw(name) for name in COMPLAINT_TABLES})
-    return store.merge_fact(staged, use_mark=True)
+    return store.merge_fact(staged, use_mark=True, target=_existing_fact(t, layout))
 
 
 def fact_complaints_merge_unmarked(spark: SparkSession, tables_dir: str,
@@ -108,13 +107,12 @@ def fact_complaints_merge_unmarked(spark: SparkSession, tables_dir: str,
     """Incremental fact run over the rows of every pending file, whatever their stamps."""
     t = TableSet(spark, tables_dir)
     store = MartStore(spark, new_workspace(spark, "fact-merge-unmarked"))
-    store.write_fact(_existing_fact(t, layout))
     pending = tracking.pending_for(t.listing(), t.ledger(), layout)
     delta = tracking.staged_fact({
         name: tracking.rows_of_files(t.raw(name), pending.where(F.col("table_name") == name))
         for name in COMPLAINT_TABLES
     })
-    return store.merge_fact(delta, use_mark=False)
+    return store.merge_fact(delta, use_mark=False, target=_existing_fact(t, layout))
 
 
 def late_files_below_mark(spark: SparkSession, tables_dir: str,

@@ -33,11 +33,13 @@ class MartStore:
         """Write a full fact build as the next snapshot and return it as written."""
         return self.facts.read(self.facts.write(df))
 
-    def merge_fact(self, staged: DataFrame, use_mark: bool = True) -> DataFrame:
-        """Merge staged rows into the newest snapshot, written as a new snapshot (returned).
+    def merge_fact(self, staged: DataFrame, use_mark: bool = True, target: DataFrame | None = None) -> DataFrame:
+        """Merge staged rows into the fact and write the result as a new snapshot (returned).
 
-        With no snapshot yet the merge target is empty, so every staged row enters.
+        The target is ``target`` when given (a fact kept elsewhere), else the newest snapshot;
+        with neither, the target is empty and every staged row enters.
         """
-        previous = self.facts.latest_number()
-        target = self.facts.read(previous) if previous is not None else self.facts.read()
+        if target is None:
+            previous = self.facts.latest_number()
+            target = self.facts.read(previous) if previous is not None else self.facts.read()
         return self.facts.read(self.facts.write(marts.merge_fact(target, staged, use_mark=use_mark)))
