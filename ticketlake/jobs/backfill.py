@@ -6,7 +6,8 @@ snapshot, and the next day reads that snapshot back, so every day's plan starts
 rather than from a lineage that grows with the number of days.
 
 Staged rows are written once, partitioned by load date, so each day reads only its own
-partition. The list of days (one row per calendar day) is the only thing collected.
+partition. The list of days with their greatest stamps (one row per calendar day) is the
+only thing collected.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlake.functions.timestamps import ts_literal
 from ticketlake.plans.marts import merge_fact
 from ticketlake.schemas import COMPLAINT, COMPLAINT_COLUMNS
 from ticketlake.sources.store import SnapshotTable
@@ -37,12 +39,19 @@ def replay_daily(spark: SparkSession, staged: DataFrame, root: str) -> SnapshotT
     """
     root = root.rstrip("/")
     by_day = stage_by_day(staged, root)
-    days = [r[DAY_COLUMN] for r in by_day.select(DAY_COLUMN).distinct().orderBy(DAY_COLUMN).collect()]
+    # One row per day: its date and greatest stamp. The fact's high-water mark after a day is
+    # the greatest stamp seen so far, since the row carrying it is the newest of its id and
+    # is never replaced; so each day's mark is known without scanning the fact again.
+    days = by_day.groupBy(DAY_COLUMN).agg(F.max("load_timestamp").alias("newest")).orderBy(DAY_COLUMN).collect()
     facts = SnapshotTable(spark, f"{root}/fact", COMPLAINT)
+    mark = None
     for i, day in enumerate(days):
-        todays = by_day.where(F.col(DAY_COLUMN) == F.lit(day)).select(*COMPLAINT_COLUMNS)
+        todays = by_day.where(F.col(DAY_COLUMN) == F.lit(day[DAY_COLUMN])).select(*COMPLAINT_COLUMNS)
         if i == 0:
             facts.write(todays, 0)
         else:
-            facts.write(merge_fact(facts.read(i - 1), todays, use_mark=True), i)
+            mark_col = ts_literal(mark) if mark is not None else F.lit(None).cast("timestamp_ntz")
+            facts.write(merge_fact(facts.read(i - 1), todays, use_mark=True, mark=mark_col), i)
+        if day["newest"] is not None and (mark is None or day["newest"] > mark):
+            mark = day["newest"]
     return facts
