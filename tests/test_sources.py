@@ -67,6 +67,14 @@ def test_csv_dialect_quotes_newlines_and_null_tokens(spark, workdir):
     assert row["address"] == "1 Main St\nFlat 2"
 
 
+def test_extract_keeps_columns_whose_names_hold_punctuation(spark, workdir):
+    src = f"{_local(workdir)}/src/customers"
+    _write(f"{src}/dots.csv", "Customer_ID,No. of Calls,Name\nCUS1,3,Ann\n")
+    out = extract.extract_files(spark, src, f"{workdir}/lake", extract.CUSTOMERS, "2026-01-01 06:00:00")
+    assert out.columns[:3] == ["customer_id", "no.ofcalls", "name"]
+    assert tuple(out.first())[:3] == ("CUS1", "3", "Ann")
+
+
 def test_extract_skips_inputs_whose_lake_file_exists(spark, workdir):
     src = f"{_local(workdir)}/src/customers"
     _write(f"{src}/a.csv", "Customer_ID,Name\nCUS1,Ann\n")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.text import lower_email
-from ticketlake.operators.columns import project, require_key
+from ticketlake.operators.columns import project, require_key, tag
 
 
 def stg_customers(raw: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def _complaints(raw: DataFrame, id_col: str, opened: str, closed: str, channel:
         "resolution_status": "resolution_status",
         "complaint_date": opened,
         "resolution_date": closed,
-        "channel": F.lit(channel),
+        "channel": tag("channel", channel),
         "load_timestamp": "load_timestamp",
     })
 
