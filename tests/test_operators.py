@@ -265,6 +265,14 @@ def test_skew_safe_left_join_matches_a_plain_left_join(spark):
                                                                        ("zz", 4)], "k string, v int")
     small = spark.createDataFrame([("H", "hot"), ("a", "A"), ("b", "B"), ("c", "C")], "k string, name string")
     assert hot_keys(big, "k", 0.05) == ["H"]
-    got = rows(skew_safe_left_join(big, small, "k", fraction=0.05, buckets=4))
-    assert got == rows(big.join(small, "k", "left").select("k", "v", "name"))
-    assert len(got) == big.count()
+    expected = rows(big.join(small, "k", "left").select("k", "v", "name"))
+    broadcast = rows(skew_safe_left_join(big, small, "k", fraction=0.05, buckets=4))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        salted = skew_safe_left_join(big, small, "k", fraction=0.05, buckets=4)
+        assert "__salt" in salted._jdf.queryExecution().analyzed().toString()
+        assert rows(salted) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert broadcast == expected and len(expected) == big.count()

@@ -6,6 +6,9 @@ a hash of the row itself (so a retried task computes the same salt), and the loo
 each hot key is copied once per salt value: that copy grows the small side by at most
 ``buckets / fraction`` rows, a bound independent of the data size. Rows with a NULL key never
 match; they are spread the same way instead of all hashing to one partition.
+
+A lookup side whose estimated size is within the broadcast threshold is broadcast instead,
+with no salting and no counting pass.
 """
 
 from __future__ import annotations
@@ -18,6 +21,18 @@ DEFAULT_BUCKETS = 16
 _SALT = "__salt"
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan (from file sizes; not shrunk by filters or
+    aggregations without statistics, so an upper bound for the plans used here)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the plan's estimated size is within the session's broadcast threshold."""
+    threshold = int(df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+    return threshold > 0 and estimated_bytes(df) <= threshold
+
+
 def hot_keys(df: DataFrame, key: str, fraction: float = DEFAULT_FRACTION) -> list:
     """Keys holding at least ``fraction`` of the rows (at most ``1 / fraction`` of them).
 
@@ -34,10 +49,14 @@ def skew_safe_left_join(big: DataFrame, small: DataFrame, key: str, fraction: fl
     """``big LEFT JOIN small USING (key)`` with hot and NULL keys salted over ``buckets``.
 
     ``small`` has at most one row per key. Output columns are ``big``'s followed by
-    ``small``'s other columns; the row count equals ``big``'s.
+    ``small``'s other columns; the row count equals ``big``'s. When ``small`` is estimated
+    within the broadcast threshold it is broadcast instead: the large side is then not
+    shuffled at all, so its skew does not matter and no hot keys need finding.
     """
-    hot = hot_keys(big, key, fraction) if hot is None else hot
     extra = [c for c in small.columns if c != key]
+    if fits_broadcast(small):
+        return big.join(F.broadcast(small), key, "left").select(*big.columns, *extra)
+    hot = hot_keys(big, key, fraction) if hot is None else hot
     k = F.col(key)
     spread = k.isNull() | (k.isin(*hot) if hot else F.lit(False))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
