@@ -83,6 +83,14 @@ def test_merge_fact_skips_rows_at_the_mark_and_collapses_shared_ids(spark):
     assert out == [("S", "Backlog", "webform"), ("X", "Backlog", "call")]
 
 
+def test_merge_fact_can_key_on_id_and_channel(spark):
+    existing = _fact(spark, [_complaint("S", T0, channel="webform"), _complaint("S", T0, channel="social")])
+    staged = _fact(spark, [_complaint("S", T1, "Resolved", channel="social")])
+    out = rows(marts.merge_fact(existing, staged, keys=("complaint_id", "channel"))
+               .select("channel", "resolution_status"))
+    assert out == [("social", "Resolved"), ("webform", "Backlog")]
+
+
 def test_merge_fact_into_an_empty_fact_loads_everything(spark):
     empty = _fact(spark, [])
     staged = _fact(spark, [_complaint("X", T0), _complaint("X", T1, "Resolved")])

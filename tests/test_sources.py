@@ -86,6 +86,11 @@ def test_extract_skips_inputs_whose_lake_file_exists(spark, workdir):
     assert [r["customer_id"] for r in second.collect()] == ["CUS2"]
     third = extract.extract_files(spark, src, lake, extract.CUSTOMERS, "2026-01-03 06:00:00")
     assert third.count() == 0
+    _write(f"{src}/a.csv", "Customer_ID,Name\nCUS1,Ann Lee\n")
+    refreshed = extract.extract_files(spark, src, lake, extract.CUSTOMERS, "2026-01-04 06:00:00", refresh=True)
+    assert sorted((r["customer_id"], r["name"]) for r in refreshed.collect()) == [("CUS1", "Ann Lee"), ("CUS2", "Bob")]
+    lake_rows = spark.read.parquet(f"{lake}/raw_datas/customers").select("customer_id").collect()
+    assert sorted(r[0] for r in lake_rows) == ["CUS1", "CUS2"]
 
 
 def test_strict_extract_raises_on_a_bad_time(spark, workdir):
