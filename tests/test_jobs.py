@@ -178,3 +178,11 @@ def test_ensure_tables_creates_empty_tables_once(spark, workdir):
     assert wh.table("call_logs").columns == raw_schema("call_logs").fieldNames()
     wh.ensure_tables()
     assert wh.ledger.latest_number() == 0
+
+
+def test_recorded_ledger_equals_the_computed_one(spark, small):
+    from ticketlake.entrypoints import files
+
+    loaded = sorted(map(tuple, files.record_loaded_files(spark, small).collect()), key=repr)
+    computed = sorted(map(tuple, files.expected_ledger(spark, small).collect()), key=repr)
+    assert loaded == computed

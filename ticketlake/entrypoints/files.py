@@ -53,7 +53,24 @@ def pending_row_counts(t: TableSet, pending: DataFrame, layout: LakeLayout) -> D
 
 def record_loaded_files(spark: SparkSession, tables_dir: str, run_at: str = DEFAULT_RUN_AT,
                         layout: LakeLayout = LakeLayout()) -> DataFrame:
-    """The ledger after loading every pending file, with true per-file row counts."""
+    """The ledger after loading every pending file, with true per-file row counts.
+
+    Runs the load itself in a fresh warehouse (raw rows first, the ledger snapshot last) and
+    returns the ledger it wrote. ``expected_ledger`` computes the same table without writing.
+    """
+    from ticketlake.jobs.load import Warehouse, load_tables
+    from ticketlake.sources.lake import LandedFeeds
+
+    t = TableSet(spark, tables_dir)
+    wh = Warehouse(spark, new_workspace(spark, "record"), layout)
+    wh.start_ledger(t.ledger())
+    load_tables(wh, layout.table_names, LandedFeeds(t), t.listing(), run_at)
+    return wh.ledger.read()
+
+
+def expected_ledger(spark: SparkSession, tables_dir: str, run_at: str = DEFAULT_RUN_AT,
+                    layout: LakeLayout = LakeLayout()) -> DataFrame:
+    """The ledger a load of every pending file would leave, computed without loading."""
     t = TableSet(spark, tables_dir)
     pending = tracking.pending_for(t.listing(), t.ledger(), layout)
     return fileops.record_files(t.ledger(), pending, pending_row_counts(t, pending, layout), run_at)
