@@ -284,3 +284,19 @@ def test_skew_safe_left_join_matches_a_plain_left_join(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert broadcast == expected and len(expected) == big.count()
+
+
+def test_skew_safe_anti_join_matches_a_plain_anti_join(spark):
+    from ticketlake.operators.skew import skew_safe_join
+
+    big = spark.createDataFrame([("H", i) for i in range(200)] + [("a", 1), ("zz", 2), ("zz", 2), (None, 3)],
+                                "k string, v int")
+    small = spark.createDataFrame([("a",), ("c",)], "k string")
+    expected = rows(big.join(small, "k", "left_anti"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert rows(skew_safe_join(big, small, "k", "left_anti", fraction=0.05, buckets=4)) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert rows(skew_safe_join(big, small, "k", "left_anti")) == expected

@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketlake.operators.skew import skew_safe_join
+
 NOT_NULL = "not_null"
 UNIQUE = "unique"
 ACCEPTED_VALUES = "accepted_values"
@@ -54,10 +56,13 @@ def accepted_values(df: DataFrame, column: str, values: Sequence[str]) -> DataFr
 
 
 def relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """Child rows whose non-NULL key equals no parent key (exact comparison)."""
+    """Child rows whose non-NULL key equals no parent key (exact comparison).
+
+    The anti join broadcasts the parent keys when their estimated size allows; beyond that,
+    child rows of hot keys are salted so no single task receives a key's whole share.
+    """
     keys = parent.select(F.col(field).alias(column))
-    orphans = child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-    return orphans.select(*child.columns)
+    return skew_safe_join(child.where(F.col(column).isNotNull()), keys, column, "left_anti")
 
 
 def orphan_count(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:

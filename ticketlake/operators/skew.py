@@ -44,18 +44,21 @@ def hot_keys(df: DataFrame, key: str, fraction: float = DEFAULT_FRACTION) -> lis
     return [r[0] for r in counts.where(F.col("n") >= total * F.lit(fraction)).select(key).collect()]
 
 
-def skew_safe_left_join(big: DataFrame, small: DataFrame, key: str, fraction: float = DEFAULT_FRACTION,
-                        buckets: int = DEFAULT_BUCKETS, hot: list | None = None) -> DataFrame:
-    """``big LEFT JOIN small USING (key)`` with hot and NULL keys salted over ``buckets``.
+def skew_safe_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",
+                   fraction: float = DEFAULT_FRACTION, buckets: int = DEFAULT_BUCKETS,
+                   hot: list | None = None) -> DataFrame:
+    """``big`` joined to ``small`` on ``key`` (``left``, ``left_anti`` or ``left_semi``),
+    with hot and NULL keys salted over ``buckets``.
 
-    ``small`` has at most one row per key. Output columns are ``big``'s followed by
-    ``small``'s other columns; the row count equals ``big``'s. When ``small`` is estimated
-    within the broadcast threshold it is broadcast instead: the large side is then not
-    shuffled at all, so its skew does not matter and no hot keys need finding.
+    For a left join ``small`` has at most one row per key and the output is ``big``'s
+    columns followed by ``small``'s others (row count equal to ``big``'s); anti and semi
+    joins return ``big``'s columns. When ``small`` is estimated within the broadcast
+    threshold it is broadcast instead: the large side is then not shuffled at all, so its
+    skew does not matter and no hot keys need finding.
     """
-    extra = [c for c in small.columns if c != key]
+    extra = [c for c in small.columns if c != key] if how == "left" else []
     if fits_broadcast(small):
-        return big.join(F.broadcast(small), key, "left").select(*big.columns, *extra)
+        return big.join(F.broadcast(small), key, how).select(*big.columns, *extra)
     hot = hot_keys(big, key, fraction) if hot is None else hot
     k = F.col(key)
     spread = k.isNull() | (k.isin(*hot) if hot else F.lit(False))
@@ -64,5 +67,11 @@ def skew_safe_left_join(big: DataFrame, small: DataFrame, key: str, fraction: fl
     copies = F.when(k.isin(*hot) if hot else F.lit(False), F.sequence(F.lit(0), F.lit(buckets - 1))) \
         .otherwise(F.array(F.lit(0)))
     salted_small = small.withColumn(_SALT, F.explode(copies))
-    joined = salted_big.join(salted_small, [key, _SALT], "left")
+    joined = salted_big.join(salted_small, [key, _SALT], how)
     return joined.select(*big.columns, *extra)
+
+
+def skew_safe_left_join(big: DataFrame, small: DataFrame, key: str, fraction: float = DEFAULT_FRACTION,
+                        buckets: int = DEFAULT_BUCKETS, hot: list | None = None) -> DataFrame:
+    """``big LEFT JOIN small USING (key)``; see ``skew_safe_join``."""
+    return skew_safe_join(big, small, key, "left", fraction, buckets, hot)
