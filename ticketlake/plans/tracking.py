@@ -13,6 +13,7 @@ from ticketlake.functions.paths import key_of_url
 from ticketlake.layout import COMPLAINT_ID_COLUMNS, COMPLAINT_TABLES, LakeLayout
 from ticketlake.operators.files import loadable_files, pending_files
 from ticketlake.operators.merge import union_all
+from ticketlake.operators.skew import skew_safe_join
 from ticketlake.plans.marts import fact_complaints
 from ticketlake.plans.staging import STAGING_MODELS
 
@@ -25,8 +26,12 @@ def recorded_keys(ledger: DataFrame, table_name: str, bucket_url: str) -> DataFr
 
 
 def rows_of_files(feed: DataFrame, files: DataFrame) -> DataFrame:
-    """Feed rows whose ``source_file`` is one of ``files.object_key`` (semi join)."""
-    return feed.join(files.select(F.col("object_key").alias("source_file")), "source_file", "left_semi")
+    """Feed rows whose ``source_file`` is one of ``files.object_key`` (semi join).
+
+    The file list is broadcast when its estimated size allows (the usual case: one row per
+    file); a longer list takes a salted join, as one file may hold a large share of rows.
+    """
+    return skew_safe_join(feed, files.select(F.col("object_key").alias("source_file")), "source_file", "left_semi")
 
 
 def loaded_rows(feed: DataFrame, ledger: DataFrame, table_name: str, layout: LakeLayout) -> DataFrame:
