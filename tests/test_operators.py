@@ -300,3 +300,10 @@ def test_skew_safe_anti_join_matches_a_plain_anti_join(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert rows(skew_safe_join(big, small, "k", "left_anti")) == expected
+
+
+def test_ids_become_text_and_null_stays_null(spark):
+    from ticketlake.functions.text import to_id_text
+
+    df = spark.createDataFrame([(1001,), (None,)], "agent_id bigint")
+    assert [r[0] for r in df.select(to_id_text(F.col("agent_id"))).collect()] == ["1001", None]
