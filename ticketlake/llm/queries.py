@@ -3,16 +3,32 @@ rows a report or a check needs. ``tables_dir`` holds ``<name>.parquet`` per tabl
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, docstats, langid, linededup, mixing, quality, rulelists, urlfilter
+from . import decontaminate, docstats, langid, languagemodel, linededup, mixing, ngramjoin, quality, rulelists, tokenfiles, urlfilter
 from .frames import fold, table, written
 
+from ticketlake.session import new_workspace
+
 HELD_OUT_FOLDS = 5
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
 
+def word_encoding() -> tokenfiles.Encoding:
+    """The word-level tokenizer in the folder that TOKENIZER_DIR names; it drops white space."""
+    return tokenfiles.Encoding.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1, by_word=True)
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token files of all documents and return what they hold, read back."""
+    path = new_workspace(spark, "token-files")
+    tokenfiles.write_tokens(table(spark, tables_dir, "documents"), path, word_encoding())
+    return tokenfiles.token_checksums(spark, path).withColumnRenamed("key", "doc_id")
+
+
 def mixture_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix at 150 % of the corpus takes."""
     docs = table(spark, tables_dir, "documents")
@@ -22,6 +38,11 @@ def mixture_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by 90 % of their three-word shingles."""
+    return ngramjoin.near_duplicates(table(spark, tables_dir, "documents"), words=3, percent=90)
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labelled ones."""
     statistics = written(docstats.text_statistics(table(spark, tables_dir, "documents")), "text-statistics")
@@ -50,6 +71,14 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
         failed.alias("base_failed"), (~failed & rules.accepts()).alias("kept"), rules.first_match().alias("rule"))
 
 
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, learned from nine tenths of them."""
+    held_out = fold("doc_id", 10) == 0
+    scored = languagemodel.score_texts(table(spark, tables_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score", "bits_per_byte")
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     model = urlfilter.train(urlfilter.labelled_urls(spark))
