@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .frames import written
+from .frames import join_to_texts, written
 
 # Everything that is neither an ASCII letter or digit nor beyond ASCII separates words.
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -112,4 +112,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     judged = mark(docs, benchmark, key, text, **options).where("contaminated").select("row").distinct()
     marked = docs.withColumn("__row", F.xxhash64(F.col(key), F.col(text)))
     bad = written(judged.withColumnRenamed("row", "__row"), "bench-contaminated")
-    return marked.join(bad, "__row", "left_anti").select(*docs.columns)
+    return join_to_texts(marked, bad, "__row", "left_anti").select(*docs.columns)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ticketlake.operators.skew import estimated_bytes
 from ticketlake.session import new_workspace
 
 
@@ -29,6 +30,15 @@ def written(df: DataFrame, purpose: str, partitions: int | None = None) -> DataF
     return spark.read.schema(df.schema).parquet(path)
 
 
+def join_to_texts(texts: DataFrame, found: DataFrame, on: str, how: str = "inner", limit: int = 16 << 20) -> DataFrame:
+    """Join wide text rows with a written table of findings about some of them.
+
+    While the findings' files have at most ``limit`` bytes they are broadcast, so the texts
+    stay where they are; beyond that Spark shuffles both sides.
+    """
+    return texts.join(F.broadcast(found) if estimated_bytes(found) <= limit else found, on, how)
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 

@@ -4,14 +4,15 @@ If two sets of tokens have a Jaccard similarity of at least t, then under any gl
 the tokens they share one among the first n - ceil(t * n) + 1 of each (the prefix). The join
 applies this under several orders at once:
 
-* The first order puts crowded tokens last, those that very many texts have in their prefix,
-  and is else a hash. Its prefixes are the postings from which candidates come.
-* The other orders are independent hashes. A pair of candidates goes on only if the prefixes
-  meet under every order, which removes nearly all pairs that merely share a common phrase.
-
-Texts with equal sets are one node throughout, so exact copies cost one text. Tokens that stay
-crowded belong to large groups of near copies. Their texts are not paired off: they join one
-family, and families are verified in blocks, where a task compares at most two blocks of
+* The first order puts common tokens last, those that many texts have in their prefix, and is
+  else a hash. Its prefixes are the postings from which candidates come.
+* The other orders are independent hashes. A prefix that is d - 1 tokens longer must share d
+  tokens, by the same argument. A pair of candidates goes on only if it passes this under
+  every order, which removes nearly all pairs that merely share common phrases.
+
+Texts with equal sets are one node throughout, so exact copies cost one text. Posting lists
+that are still long belong to large groups of near copies. Their texts are not paired off:
+they join one family, and families are verified in blocks, where a task compares at most two blocks of
 texts by matrix products and returns only the links that hold the blocks together.
 
 Tokens are 64-bit hashes. Every link is decided on the whole sets of both texts.
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .frames import map_batches, text_bytes, written
+from .frames import join_to_texts, map_batches, text_bytes, written
 from .textarrays import LOWER, WHITE, chunks, mix, pieces, windows
 
 _OTHER_ORDERS = (np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F))
@@ -46,8 +47,8 @@ def _prefix_length(n: int, percent: int) -> int:
     return n - -(-n * percent // 100) + 1 if n else 0
 
 
-def _crowded_tokens(given: DataFrame, words: int, percent: int, crowd: int, most: int) -> np.ndarray:
-    """Tokens that more than ``crowd`` texts have near the start of the hash order, sorted.
+def _common_tokens(given: DataFrame, words: int, percent: int, texts: int, most: int) -> np.ndarray:
+    """Tokens that more than ``texts`` texts have near the start of the hash order, sorted.
 
     Should there be more than ``most``, the bound of the broadcast, only the most frequent
     ones are returned. The order stays the same for all texts, so no link is lost by that.
@@ -61,7 +62,7 @@ def _crowded_tokens(given: DataFrame, words: int, percent: int, crowd: int, most
         return step
 
     counts = written(map_batches(given.select("bytes"), make, "token long, n long").groupBy("token")
-                     .agg(F.sum("n").alias("n")).where(F.col("n") > crowd), "crowded-tokens")
+                     .agg(F.sum("n").alias("n")).where(F.col("n") > texts), "common-tokens")
     levels = counts.groupBy(F.floor(F.log2("n")).alias("level")).agg(F.count(F.lit(1)).alias("tokens")).collect()
     least, total = 0, 0
     for row in sorted(levels, key=lambda r: -r.level):
@@ -73,12 +74,14 @@ def _crowded_tokens(given: DataFrame, words: int, percent: int, crowd: int, most
     return np.sort(np.array(tokens, np.int64).view(np.uint64))
 
 
-def _signatures(given: DataFrame, crowded: np.ndarray, words: int, percent: int) -> DataFrame:
+def _signatures(given: DataFrame, common: np.ndarray, words: int, percent: int) -> DataFrame:
     """(key, n, node, prefix, others): ``node`` identifies the set, ``prefix`` holds the first
-    tokens of the first order, ``others`` those of the other orders, cut to 32 bits."""
-    shared = given.sparkSession.sparkContext.broadcast(crowded)
+    tokens of the first order. Each entry of ``others`` has the longer prefix under another
+    order, cut to 32 bits, and how many of them a linked text must share; tokens that the cut
+    made equal lower that number."""
+    shared = given.sparkSession.sparkContext.broadcast(common)
 
-    def is_crowded(tokens: np.ndarray, known: np.ndarray) -> np.ndarray:
+    def is_common(tokens: np.ndarray, known: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
         return known[at] == tokens if len(known) else np.zeros(len(tokens), bool)
 
@@ -91,20 +94,23 @@ def _signatures(given: DataFrame, crowded: np.ndarray, words: int, percent: int)
                 n = len(tokens)
                 p = _prefix_length(n, percent)
                 prefix = tokens[:p]
-                if is_crowded(prefix, known).any():
-                    last = is_crowded(tokens, known)
+                if is_common(prefix, known).any():
+                    last = is_common(tokens, known)
                     prefix = np.concatenate([tokens[~last][:p], tokens[last][: max(0, p - int((~last).sum()))]])
-                others = [np.partition(mix(tokens ^ o), p - 1)[:p] >> np.uint64(32) if n else tokens for o in _OTHER_ORDERS]
+                depth = p // 2 + 1
+                length = min(n, p + depth - 1)
+                others = [np.unique(np.partition(mix(tokens ^ o), length - 1)[:length] >> np.uint64(32)) if n else tokens
+                          for o in _OTHER_ORDERS]
                 whole = mix(np.array([tokens.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(tokens), initial=0), n], np.uint64))
                 out["n"].append(n)
                 out["node"].append(int(mix(whole[:1] ^ (whole[1:2] << np.uint64(1)) ^ (whole[2:] >> np.uint64(1))).view(np.int64)[0]))
                 out["prefix"].append(prefix.view(np.int64))
-                out["others"].append([o.astype(np.uint32).view(np.int32) for o in others])
+                out["others"].append([{"tokens": o.astype(np.uint32).view(np.int32), "shared": depth - length + len(o)} for o in others])
             return {"key": batch.column("key")} | out
         return step
 
     kind = given.schema["key"].dataType.simpleString()
-    return map_batches(given, make, f"key {kind}, n long, node long, prefix array<long>, others array<array<int>>")
+    return map_batches(given, make, f"key {kind}, n long, node long, prefix array<long>, others array<struct<tokens: array<int>, shared: int>>")
 
 
 def _candidates(nodes: DataFrame, percent: int, crowd: int) -> tuple[DataFrame, DataFrame]:
@@ -122,7 +128,8 @@ def _candidates(nodes: DataFrame, percent: int, crowd: int) -> tuple[DataFrame,
     checked = pairs.join(orders.select(F.col("node").alias("a"), F.col("others").alias("o_a")), "a") \
         .join(orders.select(F.col("node").alias("b"), F.col("others").alias("o_b")), "b")
     for k in range(len(_OTHER_ORDERS)):
-        checked = checked.where(F.arrays_overlap(F.col("o_a")[k], F.col("o_b")[k]))
+        x, y = F.col("o_a")[k], F.col("o_b")[k]
+        checked = checked.where(F.size(F.array_intersect(x["tokens"], y["tokens"])) >= F.least(x["shared"], y["shared"]))
     stars = shared.where((F.col("texts") > crowd) & (F.col("node") != F.col("least")))
     return checked.select("a", "b"), stars.select(F.col("node").alias("a"), F.col("least").alias("b")).distinct()
 
@@ -156,7 +163,7 @@ def _links_within(tokens: list[np.ndarray], percent: int) -> list[tuple[int, int
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80,
-                    crowd: int = 50, most_crowded: int = 1_000_000, block: int = 400) -> DataFrame:
+                    common_texts: int = 8, crowd: int = 50, most_common: int = 1_000_000, block: int = 400) -> DataFrame:
     """One row per row of ``docs``: ``key``, ``n_shingles`` (size of its set) and
     ``component_id``, the smallest key that is reachable over links, its own included.
 
@@ -165,8 +172,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     included, is linked with nothing.
     """
     given = docs.select(F.col(key).alias("key"), text_bytes(text).alias("bytes"))
-    crowded = _crowded_tokens(given, words, percent, crowd, most_crowded)
-    signatures = written(_signatures(given, crowded, words, percent), "signatures")
+    common = _common_tokens(given, words, percent, common_texts, most_common)
+    signatures = written(_signatures(given, common, words, percent), "signatures")
     members = signatures.select("key", "n", "node")
     nodes = written(signatures.where("n > 0").dropDuplicates(["node"]), "distinct-sets")
     pairs, stars = _candidates(nodes, percent, crowd)
@@ -178,7 +185,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     placed = written(families.join(sizes, "root").join(nodes.select("node", "key"), "node")
                      .select("key", "node", F.col("root").alias("family"), blocks.alias("blocks")), "family-texts")
     groups = max(1, placed.count() // 1000)
-    again = given.join(placed, "key")
+    again = join_to_texts(given, placed, "key")
 
     def make():
         def step(batch: pa.RecordBatch) -> dict:
@@ -218,4 +225,4 @@ def one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text", **op
     """
     found = near_duplicates(docs, key, text, **options)
     gone = written(found.where(~F.col(key).eqNullSafe(F.col("component_id"))).select(key).distinct(), "near-duplicates")
-    return docs.join(gone, key, "left_anti").select(*docs.columns)
+    return join_to_texts(docs, gone, key, "left_anti").select(*docs.columns)
