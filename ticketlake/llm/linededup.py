@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .frames import written
+from .frames import join_to_texts, written
 
 _RANGE_BITS = 10
 
@@ -121,8 +121,8 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     given = docs.drop("removed_lines")
     found = written(repeated_lines(given, key, text, min_words), "line-removals")
-    joined = given.withColumn("__row", F.xxhash64(F.col(key), F.col(text))) \
-        .join(found.select(F.col("row").alias("__row"), F.col("lines").alias("__gone")), "__row", "left")
+    joined = join_to_texts(given.withColumn("__row", F.xxhash64(F.col(key), F.col(text))),
+                           found.select(F.col("row").alias("__row"), F.col("lines").alias("__gone")), "__row", "left")
     kept = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda line, i: ~F.array_contains("__gone", i)), "\n")
     shown = {text: F.when(F.col("__gone").isNull(), F.col(text)).otherwise(kept)}
     return joined.select(*[shown.get(c, F.col(f"`{c}`")).alias(c) for c in given.columns],
