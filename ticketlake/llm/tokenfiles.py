@@ -30,7 +30,7 @@ from .frames import map_batches, text_bytes
 
 BLOCK_BYTES = 4_000_000
 DICTIONARY_BYTES = 64_000
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 
 
 @dataclass(frozen=True)
