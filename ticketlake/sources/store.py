@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 VERSION_COLUMN = "_file_version"
-_SNAPSHOT = re.compile(r"^snapshot-(\d{6})$")
+_SNAPSHOT = re.compile(r"^snapshot-(\d{6,})$")
 
 
 def file_version(object_key: Column, etag: Column, size: Column) -> Column:
