@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.llm import (decontaminate, docstats, langid, languagemodel, linededup, mixing, ngramjoin, quality,
                             rulelists, tokenfiles, urlfilter)
+from ticketlake.llm.queries import word_encoding
 
 WORD = "[^\x20\x09-\x0D]+"
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, n string"
@@ -117,7 +118,16 @@ def test_mix_meets_its_targets(spark):
 
 @pytest.fixture(scope="module")
 def encoding():
-    return tokenfiles.Encoding.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1, by_word=True)
+    return word_encoding()
+
+
+def test_words_cut_into_pieces_get_the_tokenizers_ids():
+    encoder = tokenfiles.Encoder(word_encoding())
+    pick = random.Random(3)
+    signs = [*map(chr, (*range(0x21, 0x7F), *range(0xA1, 0x130))), *"''stdlmLL\u0301\u4e00"]
+    words = ["".join(pick.choices(signs, k=pick.randint(1, 9))) for _ in range(5000)]
+    for word in [*words, "it's", "I'LL", "a<|endoftext|>b", "\u00b2x\u00bd"]:
+        assert encoder.words[word.encode()] == encoder._whole(word), word
 
 
 def test_token_files_round_trip(spark, docs, rows, encoding, workdir_path):

@@ -17,9 +17,14 @@ HELD_OUT_FOLDS = 5
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
 
+# How the word-level tokenizer cuts a lower-cased word.
+WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
 def word_encoding() -> tokenfiles.Encoding:
     """The word-level tokenizer in the folder that TOKENIZER_DIR names; it drops white space."""
-    return tokenfiles.Encoding.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1, by_word=True)
+    return tokenfiles.Encoding.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"),
+                                         end_id=1, by_word=True, pieces=WORD_PIECES)
 
 
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:

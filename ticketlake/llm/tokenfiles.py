@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -32,6 +33,9 @@ BLOCK_BYTES = 4_000_000
 DICTIONARY_BYTES = 64_000
 CACHED_WORDS = 500_000
 
+# Characters that Unicode normalization leaves alone and that are no white space.
+_LATIN = re.compile("[!-~\u00a1-\u012f]+").fullmatch
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -40,27 +44,32 @@ class Encoding:
 
     ``by_word`` holds for tokenizers that drop white space and never join pieces across it.
     Ids of frequent words are then remembered instead of computed again.
+
+    ``pieces`` is for tokenizers that lower-case a word, cut it by this pattern and write each
+    piece in byte-level characters. Words of Latin letters, digits and signs then go to the
+    tokenizer's model piece by piece, which spares them its slower normalizer and splitter.
     """
 
     tokenizer_json: str
     end_id: int
     by_word: bool = False
+    pieces: str | None = None
 
     @staticmethod
-    def from_file(path: str, end_id: int, by_word: bool = False) -> Encoding:
+    def from_file(path: str, end_id: int, by_word: bool = False, pieces: str | None = None) -> Encoding:
         with open(path, encoding="utf-8") as f:
-            return Encoding(f.read(), end_id, by_word)
+            return Encoding(f.read(), end_id, by_word, pieces)
 
 
-class _WordIds(dict):
-    """Serialized ids by word; a word that is missing is encoded and kept."""
+class _Remembered(dict):
+    """Serialized ids by word or piece; one that is missing is encoded and kept."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[bytes | str], bytes]):
         super().__init__()
         self.encode = encode
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self[word] = self.encode(word.decode("utf-8"))
+    def __missing__(self, word: bytes | str) -> bytes:
+        ids = self[word] = self.encode(word)
         return ids
 
 
@@ -69,23 +78,44 @@ class Encoder:
 
     def __init__(self, encoding: Encoding):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core already
-        from tokenizers import Tokenizer
+        import regex
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(encoding.tokenizer_json)
         highest = max(self.tokenizer.get_vocab_size(with_added_tokens=True), encoding.end_id + 1)
         self.kind = np.dtype("<u2" if highest <= 1 << 16 else "<u4")
         self.end = np.array([encoding.end_id], self.kind).tobytes()
         self.by_word = encoding.by_word
-        self.words = _WordIds(self._whole)
+        self.words, self.known_pieces = _Remembered(self._word), _Remembered(self._piece)
+        self.cut = None
+        if encoding.pieces is not None:
+            self.cut = regex.compile(encoding.pieces).findall
+            special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+            self.special = re.compile("|".join(map(re.escape, special)) or "(?!)").search
+            self.serialized = [i.to_bytes(self.kind.itemsize, "little") for i in range(highest)]
+            written = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+            self.written = {c: written(chr(c))[0][0] for c in (*range(0x21, 0x7F), *range(0xA1, 0x130))}
+            self.model = self.tokenizer.model
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
+    def _word(self, word: bytes) -> bytes:
+        text = word.decode("utf-8")
+        if self.cut is None or not _LATIN(text) or self.special(text):
+            return self._whole(text)
+        text = text.lower()
+        return self.known_pieces[text] if text.isalpha() else b"".join(map(self.known_pieces.__getitem__, self.cut(text)))
+
+    def _piece(self, piece: str) -> bytes:
+        return b"".join([self.serialized[t.id] for t in self.model.tokenize(piece.translate(self.written))])
+
     def __call__(self, text: bytes) -> bytes:
         if not self.by_word:
             return self._whole(text.decode("utf-8")) + self.end
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
+        for known in (self.words, self.known_pieces):
+            if len(known) > CACHED_WORDS:
+                known.clear()
         return b"".join(map(self.words.__getitem__, text.split())) + self.end
 
 
