@@ -94,6 +94,17 @@ def test_changed_file_is_appended_again_next_to_its_old_rows(spark, workdir):
     assert per_file == {P + "a.parquet": 6, P + "b+x's.parquet": 7}
 
 
+def test_a_file_that_returns_to_an_earlier_content_is_appended_again(spark, workdir):
+    tables, wh = _setup(spark, workdir)
+    for day, tag in enumerate(("ta", "ta2", "ta"), 1):
+        listing = tables.listing().withColumn("etag", F.when(F.col("object_key") == P + "a.parquet", tag).otherwise("tb"))
+        run_at = f"2026-01-0{day} 06:00:00"
+        with pytest.raises(loadjob.LoadInterrupted):
+            loadjob.load_table(wh, "call_logs", LandedFeeds(tables), listing, run_at, stop_before_ledger=True)
+        loadjob.load_table(wh, "call_logs", LandedFeeds(tables), listing, run_at)
+        assert wh.table("call_logs").count() == 7 + 3 * day
+
+
 def test_parquet_lake_binds_columns_by_name(spark, workdir):
     root = workdir.removeprefix("file:") + "/lake"
     os.makedirs(f"{root}/{P}", exist_ok=True)

@@ -6,10 +6,11 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ticketlake.jobs import extract
-from ticketlake.sources import json_files
+from ticketlake.sources import csv_files, json_files
 from ticketlake.sources.listing import list_files
 from ticketlake.sources.sheets import grid_to_table
 
@@ -93,6 +94,62 @@ def test_extract_skips_inputs_whose_lake_file_exists(spark, workdir):
     assert sorted(r[0] for r in lake_rows) == ["CUS1", "CUS2"]
 
 
+def test_a_long_header_keeps_every_column(spark, workdir):
+    names = [f"a rather long column name number {i}" for i in range(2501)]
+    _write(f"{_local(workdir)}/wide.csv", ",".join(names) + "\n" + ",".join(map(str, range(2501))) + "\n")
+    df = csv_files.read_headed_csv(spark, [f"{workdir}/wide.csv"])
+    assert len(df.columns) == 2502 and df.select(names[-1].replace(" ", "")).first()[0] == "2500"
+
+
+def test_header_spellings_differ_between_files(spark, workdir):
+    src = f"{_local(workdir)}/src"
+    _write(f"{src}/a.csv", "Call ID\nC1\n")
+    _write(f"{src}/b.csv", '"CallID","Not\nes"\nC2,x\n')
+    out = extract.extract_files(spark, src, f"{workdir}/lake", extract.CALL_LOGS, "2026-01-01 06:00:00")
+    assert sorted(r["callid"] for r in out.collect()) == ["C1", "C2"]
+
+
+def test_a_row_longer_than_its_header_raises(spark, workdir):
+    _write(f"{_local(workdir)}/src/long.csv", "Customer_ID,Name,Address\nC1,Ann,1 Main St, Flat 2\n")
+    with pytest.raises(Exception, match="more fields than the header of .*long.csv"):
+        csv_files.read_headed_csv(spark, [f"{workdir}/src/long.csv"]).collect()
+
+
+@pytest.mark.parametrize("text", ['[{"a": "1"}, {"a": "2"', '{"a": 1}\n{"a": 2}\n', '{"a": {"0": 1}}\n{"b": {"0": 2}}\n', "a,b"])
+def test_an_unreadable_json_document_raises(spark, workdir, text):
+    _write(f"{_local(workdir)}/bad.json", text)
+    with pytest.raises(Exception, match="not a JSON document.*bad.json"):
+        json_files.read_json_documents(spark, [f"{workdir}/bad.json"]).collect()
+
+
+def test_every_input_gets_the_lake_file_it_reports(spark, workdir):
+    src, lake = f"{_local(workdir)}/src", f"{workdir}/lake"
+    _write(f"{src}/x/day.csv", "Customer_ID,Name\nCUS1,Ann\n")
+    _write(f"{src}/y/day.csv", "Customer_ID,Name\nCUS2,Bob\n")
+    _write(f"{src}/none.csv", "Customer_ID,Name\n")
+    out = extract.extract_files(spark, src, lake, extract.CUSTOMERS, "2026-01-01 06:00:00")
+    prefix = "raw_datas/customers/"
+    assert {r["customer_id"]: r["lake_file"] for r in out.collect()} == {
+        "CUS1": f"{prefix}x/day.parquet", "CUS2": f"{prefix}y/day.parquet"}
+    for name in ("x/day", "y/day", "none"):
+        assert os.path.isfile(f"{_local(lake)}/{prefix}{name}.parquet")
+    assert spark.read.parquet(f"{lake}/{prefix}none.parquet").count() == 0
+    again = extract.extract_files(spark, src, lake, extract.CUSTOMERS, "2026-01-02 06:00:00")
+    assert again.count() == 0 and dict(again.dtypes)["dateofbirth"] == "date"
+
+
+def test_web_form_exports_become_lake_files(spark, workdir):
+    moment = dt.datetime(2025, 11, 20, 10, 0, 0, 123999)
+    rows = spark.createDataFrame([(1, "R1", "", moment), (2, "R1", "", moment)],
+                                 "column1 int, request_id string, customerID string, request_date timestamp_ntz")
+    rows.coalesce(1).write.parquet(f"{workdir}/exports/forms_a.parquet")
+    args = (spark, f"{workdir}/exports", f"{workdir}/lake", extract.WEBFORM_EXPORTS)
+    got = [r.asDict() for r in extract.extract_files(*args, "2026-01-01 06:00:00").collect()]
+    assert len(got) == 2 and got[0] == got[1] and "column1" not in got[0]
+    assert got[0]["customerid"] == "" and got[0]["request_date"].microsecond == 123000
+    assert extract.extract_files(*args, "2026-01-02 06:00:00").count() == 0
+
+
 def test_strict_extract_raises_on_a_bad_time(spark, workdir):
     src = f"{_local(workdir)}/src/calls"
     _write(f"{src}/bad.csv", "Call ID,Call_Start_Time\nC1,not a time\n")

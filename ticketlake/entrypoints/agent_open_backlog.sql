@@ -40,7 +40,7 @@ per_agent AS (
          count(*) FILTER (WHERE channel = 'social') AS open_social,
          min(complaint_date) AS oldest_open
   FROM current
-  WHERE (resolution_status IS NULL OR resolution_status <> 'Resolved') AND agent_id IS NOT NULL
+  WHERE NOT coalesce(lower(trim(resolution_status)) IN ('resolved', 'closed'), FALSE) AND agent_id IS NOT NULL
   GROUP BY agent_id
 )
 SELECT p.agent_id, r.agent_name, r.state, p.open_calls, p.open_webforms, p.open_social, p.oldest_open

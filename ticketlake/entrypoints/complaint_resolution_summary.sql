@@ -27,10 +27,10 @@ current AS (
   FROM r WHERE rn = 1
 )
 SELECT channel, complaint_category, count(*) AS complaints,
-       count(*) FILTER (WHERE resolution_status = 'Resolved') AS resolved,
-       count(*) FILTER (WHERE resolution_status IS NULL OR resolution_status <> 'Resolved') AS open,
-       count(*) FILTER (WHERE resolution_status = 'Resolved' AND resolution_date >= complaint_date) AS timed,
+       count(*) FILTER (WHERE coalesce(lower(trim(resolution_status)) IN ('resolved', 'closed'), FALSE)) AS resolved,
+       count(*) FILTER (WHERE NOT coalesce(lower(trim(resolution_status)) IN ('resolved', 'closed'), FALSE)) AS open,
+       count(*) FILTER (WHERE coalesce(lower(trim(resolution_status)) IN ('resolved', 'closed'), FALSE) AND resolution_date >= complaint_date) AS timed,
        CAST(coalesce(sum(date_diff('microsecond', complaint_date, resolution_date) // 1000000)
-            FILTER (WHERE resolution_status = 'Resolved' AND resolution_date >= complaint_date), 0) AS BIGINT)
+            FILTER (WHERE coalesce(lower(trim(resolution_status)) IN ('resolved', 'closed'), FALSE) AND resolution_date >= complaint_date), 0) AS BIGINT)
          AS resolution_seconds
 FROM current GROUP BY channel, complaint_category

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.jobs.marts import MartStore
 from ticketlake.operators import quality
-from ticketlake.plans import marts, reports, staging
+from ticketlake.operators.merge import union_all
+from ticketlake.plans import marts, repairs, reports, staging
 from ticketlake.plans.rules import ACCEPTED_STATUSES, LIVE_RULES, STRICT_RULES
 from ticketlake.session import new_workspace
 from ticketlake.sources.tables import TableSet
@@ -115,6 +116,32 @@ def dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _store(spark, "dim-customers").publish_dimension("dim_customers", Models(spark, tables_dir).dim_customers)
 
 
+def dim_customers_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of every customer's details with their time spans, published in full."""
+    model = marts.dim_customers_history(Models(spark, tables_dir).stg_customers)
+    return _store(spark, "customer-history").publish_dimension("dim_customers_history", model)
+
+
+def quarantine_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complaints kept out of the clean fact, with the rules they break."""
+    m = Models(spark, tables_dir)
+    rows = union_all(*(staging.complaint_rows(m.raw(t), t) for t in staging.COMPLAINT_SOURCES))
+    _, held = _store(spark, "gate").gate_complaints(repairs.with_broken_rules(rows, m.dim_customers))
+    return held
+
+
+def relink_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full fact with damaged customer and agent ids repaired, written as a new snapshot."""
+    m, store = Models(spark, tables_dir), _store(spark, "relink")
+    return store.write_fact(repairs.relink(store.write_fact(m.fact_complaints), m.dim_customers, m.dim_agents))
+
+
+def customer_contact_episodes(spark: SparkSession, tables_dir: str, gap_hours: int = 168) -> DataFrame:
+    """Each customer's complaints over all channels, joined into episodes by their distance."""
+    current = marts.latest_complaint_versions(Models(spark, tables_dir).fact_complaints)
+    return reports.contact_episodes(current, gap_hours)
+
+
 def dim_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Agent dimension: newest staged row per agent id, published in full."""
     return _store(spark, "dim-agents").publish_dimension("dim_agents", Models(spark, tables_dir).dim_agents)
@@ -158,14 +185,23 @@ def relationships_check(spark: SparkSession, tables_dir: str, model: str = "fact
     return quality.relationships(models[model], column, models[parent], field)
 
 
+def _published(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The staging views and the marts as written, under the names quality rules use."""
+    m, store = Models(spark, tables_dir), _store(spark, "checked-marts")
+    return m.by_name() | {
+        "dim_customers": store.publish_dimension("dim_customers", m.dim_customers),
+        "dim_agents": store.publish_dimension("dim_agents", m.dim_agents),
+        "fact_complaints": store.write_fact(m.fact_complaints)}
+
+
 def quality_suite_live(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 18 declared rules, one result row each."""
-    return quality.run_checks(Models(spark, tables_dir).by_name(), LIVE_RULES)
+    """The 18 declared rules over published marts, one result row each."""
+    return quality.run_checks(_published(spark, tables_dir), LIVE_RULES)
 
 
 def quality_suite_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The declared rules plus the stricter set, one result row each."""
-    return quality.run_checks(Models(spark, tables_dir).by_name(), STRICT_RULES)
+    return quality.run_checks(_published(spark, tables_dir), STRICT_RULES)
 
 
 def complaints_with_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:

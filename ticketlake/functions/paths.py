@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def file_stem(path: Column) -> Column:
-    """Last path segment without its extension: ``a/b/day 1.csv`` -> ``day 1``."""
-    name = F.substring_index(path, "/", -1)
-    return F.regexp_replace(name, r"\.[^.]*$", "")
+def output_key(path: Column, folder_prefix: str) -> Column:
+    """Lake key an input file is extracted to: its path with the extension ``.parquet``.
 
+    ``path`` is relative to the feed's input folder, so equal names in two folders differ.
+    """
+    return F.concat(F.lit(folder_prefix), F.regexp_replace(path, r"\.[^./]*$", ""), F.lit(".parquet"))
 
-def output_key(path: Column, folder_prefix: str) -> Column:
-    """Lake key an input file is extracted to: ``<prefix><stem>.parquet``."""
-    return F.concat(F.lit(folder_prefix), file_stem(path), F.lit(".parquet"))
+
+def under(path: Column, root: str) -> Column:
+    """``path`` relative to ``root``; unchanged when it lies elsewhere."""
+    plain = re.sub(r"^file:(//)?", "", root.rstrip("/")) + "/"
+    return F.when(path.startswith(plain), F.substring(path, len(plain) + 1, 1 << 30)).otherwise(path)
 
 
 def make_url(bucket_url: str, key: Column) -> Column:

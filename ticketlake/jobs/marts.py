@@ -9,6 +9,7 @@ until the new one is complete.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketlake.plans import marts
 from ticketlake.schemas import COMPLAINT
@@ -33,6 +34,16 @@ class MartStore:
         """Write a full fact build as the next snapshot and return it as written."""
         return self.facts.read(self.facts.write(df))
 
+    def gate_complaints(self, marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Write complaints with their ``broken_rules`` in one pass; returns the clean rows and
+        the quarantined ones, each read from its own partition."""
+        path = f"{self.root}/gated_complaints"
+        marked.withColumn("quarantined", F.size("broken_rules") > 0).write.mode("overwrite") \
+            .partitionBy("quarantined").parquet(path)
+        stored = self.spark.read.schema(f"{marked._jdf.schema().toDDL()}, quarantined boolean").parquet(path)
+        return (stored.where(~F.col("quarantined")).drop("quarantined", "broken_rules"),
+                stored.where(F.col("quarantined")).drop("quarantined"))
+
     def merge_fact(self, staged: DataFrame, use_mark: bool = True, target: DataFrame | None = None) -> DataFrame:
         """Merge staged rows into the fact and write the result as a new snapshot (returned).
 

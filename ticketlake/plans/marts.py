@@ -8,7 +8,7 @@ dimensions; ``complaints_with_dimensions`` is the star query that does.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.text import clean_email
@@ -35,6 +35,22 @@ def dim_customers(stg: DataFrame) -> DataFrame:
     )
 
 
+def dim_customers_history(stg: DataFrame) -> DataFrame:
+    """One row per version of a customer's details, with the span of stamps in which it held.
+
+    A customer's state at a stamp is its greatest row there; equal successive states are one
+    version. The window sees one row per customer and stamp, however often a row repeats.
+    """
+    details = ["customer_name", "gender", "date_of_birth", "signup_date", "email", "address"]
+    cleaned = stg.withColumn("email", clean_email(F.col("email")))
+    states = latest_per_key(cleaned, ["customer_id", "load_timestamp"], details)
+    in_order = Window.partitionBy("customer_id").orderBy("load_timestamp")
+    before = F.lag(F.struct(*details)).over(in_order)
+    versions = states.withColumn("same", before.eqNullSafe(F.struct(*details))).where(~F.col("same"))
+    return versions.select("customer_id", *details, F.col("load_timestamp").alias("valid_from"),
+                           F.lead("load_timestamp").over(in_order).alias("valid_to"))
+
+
 def dim_agents(stg: DataFrame) -> DataFrame:
     """Current row per agent id; values of older roster snapshots never mix in."""
     latest = latest_per_key(stg, ["agent_id"], ["load_timestamp"],

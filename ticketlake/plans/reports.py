@@ -7,14 +7,15 @@ small per-group result meets a dimension.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RESOLVED = "Resolved"
+# Statuses of finished complaints, in lower case; sources differ in case and spaces.
+FINISHED = ("resolved", "closed")
 
 
-def _is_open(status) -> F.Column:
-    return status.isNull() | (status != RESOLVED)
+def _finished(status: str) -> Column:
+    return F.coalesce(F.lower(F.trim(status)).isin(*FINISHED), F.lit(False))
 
 
 def resolution_summary(current: DataFrame) -> DataFrame:
@@ -24,11 +25,11 @@ def resolution_summary(current: DataFrame) -> DataFrame:
     ``resolution_seconds`` sums those durations in whole seconds; their ratio is the mean.
     """
     seconds = F.expr("timestampdiff(MICROSECOND, complaint_date, resolution_date) div 1000000")
-    timed = (F.col("resolution_status") == RESOLVED) & (F.col("resolution_date") >= F.col("complaint_date"))
+    timed = _finished("resolution_status") & (F.col("resolution_date") >= F.col("complaint_date"))
     return current.groupBy("channel", "complaint_category").agg(
         F.count(F.lit(1)).alias("complaints"),
-        F.count_if(F.col("resolution_status") == RESOLVED).alias("resolved"),
-        F.count_if(_is_open(F.col("resolution_status"))).alias("open"),
+        F.count_if(_finished("resolution_status")).alias("resolved"),
+        F.count_if(~_finished("resolution_status")).alias("open"),
         F.count_if(timed).alias("timed"),
         F.coalesce(F.sum(F.when(timed, seconds)), F.lit(0)).cast("bigint").alias("resolution_seconds"),
     )
@@ -37,7 +38,7 @@ def resolution_summary(current: DataFrame) -> DataFrame:
 def agent_open_backlog(current: DataFrame, agents: DataFrame) -> DataFrame:
     """Per agent id with open complaints: open counts per channel, the oldest open complaint
     date, and the agent's current name and state (NULL for ids the roster does not know)."""
-    open_rows = current.where(_is_open(F.col("resolution_status")) & F.col("agent_id").isNotNull())
+    open_rows = current.where(~_finished("resolution_status") & F.col("agent_id").isNotNull())
     per_agent = open_rows.groupBy("agent_id").agg(
         F.count_if(F.col("channel") == "call").alias("open_calls"),
         F.count_if(F.col("channel") == "webform").alias("open_webforms"),
@@ -55,3 +56,25 @@ def daily_intake(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("complaint_id").alias("complaints"),
     )
+
+
+def contact_episodes(current: DataFrame, gap_hours: int = 168) -> DataFrame:
+    """Per customer, runs of complaints over all channels that lie at most ``gap_hours`` apart.
+
+    Complaints of one customer in the same time slot of that length always belong together. So
+    they are summed per slot first, and the window only sees one row per customer and slot,
+    however many complaints a customer has.
+    """
+    gap = gap_hours * 3_600_000_000
+    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', complaint_date)")
+    slots = current.where("customer_id IS NOT NULL AND complaint_date IS NOT NULL") \
+        .groupBy("customer_id", (micros - F.pmod(micros, F.lit(gap))).alias("slot")).agg(
+            F.min("complaint_date").alias("first"), F.max("complaint_date").alias("last"),
+            F.count(F.lit(1)).alias("n"), F.collect_set("channel").alias("channels"))
+    in_order = Window.partitionBy("customer_id").orderBy("slot")
+    apart = F.timestamp_diff("MICROSECOND", F.lag("last").over(in_order), F.col("first")) > gap
+    numbered = slots.withColumn("starts", F.coalesce(apart, F.lit(False)).cast("int")) \
+        .withColumn("episode", F.sum("starts").over(in_order))
+    return numbered.groupBy("customer_id", "episode").agg(
+        F.min("first").alias("first_complaint"), F.max("last").alias("last_complaint"), F.sum("n").alias("complaints"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("channels")))).alias("channels")).drop("episode")

@@ -39,8 +39,18 @@ def stg_agents(raw: DataFrame) -> DataFrame:
     })
 
 
-def _complaints(raw: DataFrame, id_col: str, opened: str, closed: str, channel: str) -> DataFrame:
-    return project(require_key(raw, id_col), {
+# Raw complaint table -> its id, opening and closing columns, and its channel.
+COMPLAINT_SOURCES = {
+    "call_logs": ("call_id", "call_start_time", "call_end_time", "call"),
+    "webforms": ("request_id", "request_date", "resolution_date", "webform"),
+    "social_media": ("complaint_id", "request_date", "resolution_date", "social"),
+}
+
+
+def complaint_rows(raw: DataFrame, table_name: str) -> DataFrame:
+    """Every raw row in the common complaint shape, rows without an id included."""
+    id_col, opened, closed, channel = COMPLAINT_SOURCES[table_name]
+    return project(raw, {
         "complaint_id": id_col,
         "customer_id": "customer_id",
         "agent_id": "agent_id",
@@ -55,17 +65,17 @@ def _complaints(raw: DataFrame, id_col: str, opened: str, closed: str, channel:
 
 def stg_call_logs(raw: DataFrame) -> DataFrame:
     """Calls: start and end are the complaint and resolution dates, resolved or not."""
-    return _complaints(raw, "call_id", "call_start_time", "call_end_time", "call")
+    return require_key(complaint_rows(raw, "call_logs"), "complaint_id")
 
 
 def stg_webforms(raw: DataFrame) -> DataFrame:
     """Web forms: the request date is the complaint date."""
-    return _complaints(raw, "request_id", "request_date", "resolution_date", "webform")
+    return require_key(complaint_rows(raw, "webforms"), "complaint_id")
 
 
 def stg_social_media(raw: DataFrame) -> DataFrame:
     """Social media: the request date is the complaint date; ``media_channel`` is dropped."""
-    return _complaints(raw, "complaint_id", "request_date", "resolution_date", "social")
+    return require_key(complaint_rows(raw, "social_media"), "complaint_id")
 
 
 STAGING_MODELS = {

@@ -24,13 +24,14 @@ VERSION_COLUMN = "_file_version"
 _SNAPSHOT = re.compile(r"^snapshot-(\d{6,})$")
 
 
-def file_version(object_key: Column, etag: Column, size: Column) -> Column:
+def file_version(object_key: Column, etag: Column, size: Column, replaced: Column | None = None) -> Column:
     """Partition value of one version of one lake file: its key, content tag and size.
 
-    Tag and size are what change detection compares, so a file counts as a new version
-    exactly when it would be loaded again.
+    Tag and size are what change detection compares. ``replaced`` says when the version before
+    was loaded: a file that returns to an earlier content is then a new version too, while a
+    load that is repeated before it was recorded finds the same one.
     """
-    ident = F.concat_ws("#", object_key, etag, size.cast("string"))
+    ident = F.concat_ws("#", object_key, etag, size.cast("string"), *([] if replaced is None else [replaced.cast("string")]))
     return F.substring(F.sha2(ident, 256), 1, 24)
 
 
