@@ -110,11 +110,13 @@ def test_header_spellings_differ_between_files(spark, workdir):
 
 
 def test_a_row_longer_than_its_header_raises(spark, workdir):
+    # A made-up address whose comma is not quoted.
     _write(f"{_local(workdir)}/src/long.csv", "Customer_ID,Name,Address\nC1,Ann,1 Main St, Flat 2\n")
     with pytest.raises(Exception, match="more fields than the header of .*long.csv"):
         csv_files.read_headed_csv(spark, [f"{workdir}/src/long.csv"]).collect()
 
 
+# Documents broken on purpose: cut off, JSON lines, two documents, no JSON.
 @pytest.mark.parametrize("text", ['[{"a": "1"}, {"a": "2"', '{"a": 1}\n{"a": 2}\n', '{"a": {"0": 1}}\n{"b": {"0": 2}}\n', "a,b"])
 def test_an_unreadable_json_document_raises(spark, workdir, text):
     _write(f"{_local(workdir)}/bad.json", text)
