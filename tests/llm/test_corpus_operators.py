@@ -11,6 +11,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,6 +159,28 @@ def test_likelihood_counts_words_and_prefers_known_ones(docs, rows):
         words = [*re.findall(WORD, lower(dict((x[0], x[1]) for x in rows)[r.doc_id] or "")), None]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(known[w] > 0 for w in words), sum(known.values()))
         assert r.score < 0
+    by_join = {r.doc_id: r.score for r in scored}
+    for r in languagemodel.score_texts(docs, F.col("doc_id") != 4).collect():
+        assert abs(r.score - by_join[r.doc_id]) < 1e-6 * abs(r.score)
+
+
+def test_a_text_teaches_its_own_words():
+    words, chance = [7, 3, 7, 7, 9, 3], {7: 0.2, 3: 0.01, 9: 0.001}
+    known, lean, _ = languagemodel._own_words(np.array(words))
+    weight, discount = languagemodel.CORPUS_WEIGHT, languagemodel.REPEAT_DISCOUNT
+    for i, w in enumerate(words):
+        before = words[:i]
+        expected = (max(before.count(w) - discount, 0) + (weight + discount * len(set(before))) * chance[w]) / (i + weight)
+        got = known[i] + (np.log10(1 + lean[i] * chance[w]) if w in before else np.log10(chance[w]))
+        assert abs(got - np.log10(expected)) < 1e-12
+
+
+def test_held_out_texts_are_likelier_than_by_word_counts(spark, data_root):
+    """On a small corpus the word counts win: they give every new word a share, not all together."""
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet"))
+    held_out = F.col("doc_id") % 10 == 0
+    sums = languagemodel.score_texts(docs, ~held_out).where(held_out).agg(F.sum("score"), F.sum("base_score")).first()
+    assert sums[0] > sums[1]
 
 
 def test_languages_and_rejection(spark):
