@@ -182,6 +182,29 @@ def test_stream_resumes_without_repeating_or_losing_files(spark, workdir):
     assert again == batches
 
 
+def test_stream_reads_rewritten_files_again(spark, workdir):
+    root = workdir.removeprefix("file:")
+    folder = f"{root}/lake/call_logs"
+    os.makedirs(folder)
+
+    def put(name, *rows):
+        made = f"{root}/made-{len(os.listdir(root))}"
+        spark.createDataFrame(rows, raw_schema("call_logs")).coalesce(1).write.parquet(made)
+        part = next(f for f in os.listdir(made) if f.endswith(".parquet"))
+        pq.write_table(pq.read_table(f"{made}/{part}"), f"{folder}/{name}")
+
+    def fact():
+        log = run_complaint_stream(spark, {"call_logs": folder}, {"call_logs": raw_schema("call_logs")},
+                                   fact_root=f"{root}/fact", checkpoint=f"{root}/checkpoint")
+        return sorted((r["complaint_id"], r["resolution_status"]) for r in log.read_fact().collect())
+
+    assert fact() == []
+    put("day [1] 5%.parquet", _call("X", "f", T0), _call("Y", "f", T0))
+    assert fact() == [("X", "Backlog"), ("Y", "Backlog")]
+    put("day [1] 5%.parquet", _call("X", "f", T1, "Resolved"))
+    assert fact() == [("X", "Resolved"), ("Y", "Backlog")]
+
+
 def test_ensure_tables_creates_empty_tables_once(spark, workdir):
     wh = loadjob.Warehouse(spark, f"{workdir}/fresh")
     wh.ensure_tables()

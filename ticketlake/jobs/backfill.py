@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions.timestamps import ts_literal
 from ticketlake.plans.marts import merge_fact
 from ticketlake.schemas import COMPLAINT, COMPLAINT_COLUMNS
-from ticketlake.sources.store import SnapshotTable
+from ticketlake.sources.store import SnapshotTable, list_children
 
 DAY_COLUMN = "load_date"
 
@@ -27,7 +27,7 @@ def stage_by_day(staged: DataFrame, root: str) -> DataFrame:
     """Write staged complaints partitioned by load date and return the written table."""
     spark = staged.sparkSession
     path = f"{root.rstrip('/')}/staged_by_day"
-    staged.withColumn(DAY_COLUMN, F.to_date("load_timestamp")).write.mode("overwrite") \
+    staged.withColumn(DAY_COLUMN, F.to_date("load_timestamp")).hint("rebalance", DAY_COLUMN).write.mode("overwrite") \
         .partitionBy(DAY_COLUMN).parquet(path)
     return spark.read.parquet(path)
 
@@ -36,8 +36,11 @@ def replay_daily(spark: SparkSession, staged: DataFrame, root: str) -> SnapshotT
     """Replay the daily cycle over every load date in ``staged``; returns the snapshot table.
 
     Snapshot ``i`` is the fact after the ``i``-th day (0 is the first day's full build).
+    Each replay needs a folder of its own: days of an earlier one would mix with it.
     """
     root = root.rstrip("/")
+    if list_children(spark, root):
+        raise FileExistsError(f"{root} is not empty; replay into a new folder")
     by_day = stage_by_day(staged, root)
     # One row per day: its date and greatest stamp. The fact's high-water mark after a day is
     # the greatest stamp seen so far, since the row carrying it is the newest of its id and

@@ -1,9 +1,8 @@
-"""Publishing the marts: dimensions rebuilt in full, the fact kept as snapshots.
+"""Publishing the marts: dimensions and the fact, both kept as snapshots.
 
-A dimension is derived from staging only, so it is simply overwritten. The fact is rebuilt
-from itself on every merge, and Spark cannot overwrite a table it is reading, so each merge
-reads the newest fact snapshot and writes the next one; the previous snapshot stays intact
-until the new one is complete.
+Every publication writes the next snapshot of its table, so the previous one stays current
+until the new one is complete. A merge reads the newest fact snapshot; the rows it brings in
+are written once, since both the replaced rows and the new ones are found from them.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlake.operators.merge import upsert
 from ticketlake.plans import marts
 from ticketlake.schemas import COMPLAINT
 from ticketlake.sources.store import SnapshotTable
@@ -23,12 +23,12 @@ class MartStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.facts = SnapshotTable(spark, f"{self.root}/fact_complaints", COMPLAINT)
+        self.changes = SnapshotTable(spark, f"{self.root}/fact_changes", COMPLAINT)
 
     def publish_dimension(self, name: str, df: DataFrame) -> DataFrame:
-        """Overwrite dimension ``name`` in full and return it as written."""
-        path = f"{self.root}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        """Write dimension ``name`` in full as its next snapshot and return it as written."""
+        table = SnapshotTable(self.spark, f"{self.root}/{name}", df.schema)
+        return table.read(table.write(df))
 
     def write_fact(self, df: DataFrame) -> DataFrame:
         """Write a full fact build as the next snapshot and return it as written."""
@@ -53,4 +53,5 @@ class MartStore:
         if target is None:
             previous = self.facts.latest_number()
             target = self.facts.read(previous) if previous is not None else self.facts.read()
-        return self.facts.read(self.facts.write(marts.merge_fact(target, staged, use_mark=use_mark)))
+        changes = self.changes.read(self.changes.write(marts.fact_changes(target, staged, use_mark=use_mark)))
+        return self.write_fact(upsert(target, changes, ["complaint_id"]))

@@ -77,19 +77,24 @@ def newest_per_complaint(staged: DataFrame, keys=("complaint_id",)) -> DataFrame
     return latest_per_key(staged, list(keys), ["load_timestamp"], COMPLAINT_TIEBREAK)
 
 
-def merge_fact(existing: DataFrame, staged: DataFrame, use_mark: bool = True,
-               mark: Column | None = None, keys: tuple[str, ...] = ("complaint_id",)) -> DataFrame:
-    """Incremental fact run: newest staged row per key replaces every existing row of that key.
+def fact_changes(existing: DataFrame, staged: DataFrame, use_mark: bool = True,
+                 mark: Column | None = None, keys: tuple[str, ...] = ("complaint_id",)) -> DataFrame:
+    """The rows an incremental fact run brings in: the newest staged row per key.
 
     With ``use_mark`` only staged rows stamped strictly above the existing fact's greatest
     stamp enter (an empty fact passes everything). Without it, ``staged`` is the delta as
     given, e.g. the rows of every pending file. ``keys`` defaults to the complaint id alone,
     so one id used by two channels keeps one row; ``("complaint_id", "channel")`` keeps both.
     """
-    delta = staged
     if use_mark:
-        delta = newer_than(staged, mark if mark is not None else high_water_mark(existing))
-    return upsert(existing, newest_per_complaint(delta, keys=keys), list(keys))
+        staged = newer_than(staged, mark if mark is not None else high_water_mark(existing))
+    return newest_per_complaint(staged, keys=keys)
+
+
+def merge_fact(existing: DataFrame, staged: DataFrame, use_mark: bool = True,
+               mark: Column | None = None, keys: tuple[str, ...] = ("complaint_id",)) -> DataFrame:
+    """Incremental fact run: every row of ``fact_changes`` replaces all existing rows of its key."""
+    return upsert(existing, fact_changes(existing, staged, use_mark, mark, keys), list(keys))
 
 
 def complaints_with_dimensions(fact: DataFrame, customers: DataFrame, agents: DataFrame,
