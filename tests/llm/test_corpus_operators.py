@@ -175,6 +175,19 @@ def test_a_text_teaches_its_own_words():
         assert abs(got - np.log10(expected)) < 1e-12
 
 
+def test_every_training_word_teaches_its_spelling(spark):
+    """Words made up for the test: each of 30 stems is in one of very many training words."""
+    stems = ["".join(_random.choices("bcdfghjklm", k=12)) for _ in range(60)]
+    taught, strange = stems[:30], stems[30:]
+    corpus = [" ".join(f"{i:06d}" for i in range(k, 400_000, 40)) for k in range(40)]
+    texts = [*corpus, " ".join(f"{s}x" for s in taught), *(f"{s}y" for s in stems)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for limits in ({}, {"head_grams": 1000}):
+        scores = {texts[r.doc_id][:-1]: r.score for r in languagemodel.score_texts(docs, F.col("doc_id") <= 40, **limits)
+                  .where("doc_id > 40").collect()}
+        assert min(scores[s] for s in taught) > max(scores[s] for s in strange)
+
+
 def test_held_out_texts_are_likelier_than_by_word_counts(spark, data_root):
     """On a small corpus the word counts win: they give every new word a share, not all together."""
     docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet"))
