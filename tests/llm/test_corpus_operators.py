@@ -231,6 +231,15 @@ def test_url_rules_and_classifier(spark):
     assert got[4][:3] == got[5][:3] == ("", "", None) and got[6][3] == "block" and got[7][3] == "allow"
 
 
+def test_url_classifier_reads_the_registered_domain(spark):
+    """Sites made up for the test."""
+    blocked = ["shop.casino-bonus.com", "en.online-pills.net", "www.super-casino.org", "news.best-poker.co.uk"]
+    allowed = ["shop.garden-books.com", "en.village-library.net", "www.city-museum.org", "news.winter-weather.co.uk"]
+    pages = spark.createDataFrame([(h, f"https://{h}/en/7") for h in blocked + allowed], "page_id string, url string")
+    got = {r.page_id: r.verdict for r in urlfilter.judge(pages, urlfilter.train(urlfilter.labelled_urls(spark))).collect()}
+    assert got == dict.fromkeys(blocked, "block") | dict.fromkeys(allowed, "allow")
+
+
 def test_empty_tables(spark, docs, encoding, workdir_path):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")

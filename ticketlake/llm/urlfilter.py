@@ -31,13 +31,15 @@ ALLOWED_NAMES = [
 ]
 _PREFIXES = ["", "www.", "m.", "blog."]
 _ENDINGS = [".example.com/en/{n}", ".example.org/fr/{n}.html", ".example.net/de/{n}/", ".example.com/es/{n}?page=2"]
+# The same names as sites of their own, under subdomains that say nothing about them.
+_OWN_SITES = ["https://{name}.com/en/{n}", "https://www.{name}.org/fr/{n}.html", "https://shop.{name}.net/de/{n}/", "https://en.{name}.com/es/{n}?page=2"]
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """(url, label) with label 1 for blocked: each name under the prefixes and endings in turn."""
-    rows = [(f"https://{prefix}{name}{ending.format(n=17 * i + 101)}", label)
-            for label, names in ((1.0, BLOCKED_NAMES), (0.0, ALLOWED_NAMES))
-            for i, name in enumerate(names) for prefix, ending in zip(_PREFIXES, _ENDINGS, strict=True)]
+    """(url, label) with label 1 for blocked: each name as a subdomain and as a site of its own."""
+    forms = [f"https://{prefix}{{name}}{ending}" for prefix, ending in zip(_PREFIXES, _ENDINGS, strict=True)] + _OWN_SITES
+    rows = [(form.format(name=name, n=17 * i + 101), label)
+            for label, names in ((1.0, BLOCKED_NAMES), (0.0, ALLOWED_NAMES)) for i, name in enumerate(names) for form in forms]
     return spark.createDataFrame(rows, "url string, label double")
 
 
@@ -67,8 +69,8 @@ def matching_rule(rules: Sequence[tuple[str, str]]) -> tuple[Column, Column]:
 
 
 def _ngrams(df: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """``grams``: the n-grams of host (without its last two names) and path, told apart."""
-    name = F.regexp_replace("host", r"^(www|m|blog)\.|\.[^.]+\.[^.]+$", "")
+    """``grams``: the n-grams of host (without a leading ``www.``) and path, told apart."""
+    name = F.regexp_replace("host", r"^www\.", "")
 
     def grams(text: Column, mark: str, n: int) -> Column:
         padded = F.concat(F.lit("^"), text, F.lit("$"))
