@@ -85,6 +85,16 @@ def test_near_duplicates_match_all_pairs(docs, rows):
         assert len(got) == len(rows)
 
 
+def test_near_duplicates_with_missing_and_repeated_keys(spark):
+    near = [f"{BASE[k]} extra" for k in range(3)]
+    rows = [(None, BASE[0]), (None, BASE[0]), (1, near[0]), (2, BASE[1]), (2, BASE[2]), (3, near[1]), (4, near[2])]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    got = ngramjoin.near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in got) == [(0, 1), (0, 1), (1, 1), (2, 2), (2, 2), (3, 2), (4, 2)]
+    kept = [(r.doc_id, r.text) for r in ngramjoin.one_per_group(docs).collect()]
+    assert sorted(kept) == sorted([rows[2], rows[3], rows[4]])
+
+
 def test_contamination_finds_passages_and_short_items(spark, docs, rows):
     items = [("long", BASE[3].upper()), ("short", "WORD"), ("none", "!!"), (None, None)]
     got = {r.doc_id: r for r in decontaminate.mark(docs, spark.createDataFrame(items, "item_id string, text string")).collect()}

@@ -23,7 +23,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -75,7 +75,7 @@ def _common_tokens(given: DataFrame, words: int, percent: int, texts: int, most:
 
 
 def _signatures(given: DataFrame, common: np.ndarray, words: int, percent: int) -> DataFrame:
-    """(key, n, node, prefix, others): ``node`` identifies the set, ``prefix`` holds the first
+    """(key, row, n, node, prefix, others): ``node`` identifies the set, ``prefix`` holds the first
     tokens of the first order. Each entry of ``others`` has the longer prefix under another
     order, cut to 32 bits, and how many of them a linked text must share; tokens that the cut
     made equal lower that number."""
@@ -106,11 +106,11 @@ def _signatures(given: DataFrame, common: np.ndarray, words: int, percent: int)
                 out["node"].append(int(mix(whole[:1] ^ (whole[1:2] << np.uint64(1)) ^ (whole[2:] >> np.uint64(1))).view(np.int64)[0]))
                 out["prefix"].append(prefix.view(np.int64))
                 out["others"].append([{"tokens": o.astype(np.uint32).view(np.int32), "shared": depth - length + len(o)} for o in others])
-            return {"key": batch.column("key")} | out
+            return {"key": batch.column("key"), "row": batch.column("row")} | out
         return step
 
     kind = given.schema["key"].dataType.simpleString()
-    return map_batches(given, make, f"key {kind}, n long, node long, prefix array<long>, others array<struct<tokens: array<int>, shared: int>>")
+    return map_batches(given, make, f"key {kind}, row long, n long, node long, prefix array<long>, others array<struct<tokens: array<int>, shared: int>>")
 
 
 def _candidates(nodes: DataFrame, percent: int, crowd: int) -> tuple[DataFrame, DataFrame]:
@@ -162,19 +162,18 @@ def _links_within(tokens: list[np.ndarray], percent: int) -> list[tuple[int, int
     return forest
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80,
-                    common_texts: int = 8, crowd: int = 50, most_common: int = 1_000_000, block: int = 400) -> DataFrame:
-    """One row per row of ``docs``: ``key``, ``n_shingles`` (size of its set) and
-    ``component_id``, the smallest key that is reachable over links, its own included.
+def _row(key: str, text: str) -> Column:
+    """Tells rows apart whose keys are equal or NULL."""
+    return F.xxhash64(F.col(key), text_bytes(text))
 
-    Two texts are linked when their sets of ``words``-word shingles have a Jaccard similarity
-    of ``percent`` or more. A text of fewer words is one shingle. A text without words, NULL
-    included, is linked with nothing.
-    """
-    given = docs.select(F.col(key).alias("key"), text_bytes(text).alias("bytes"))
+
+def _rooted(docs: DataFrame, key: str, text: str, words: int = 5, percent: int = 80, common_texts: int = 8,
+            crowd: int = 50, most_common: int = 1_000_000, block: int = 400) -> DataFrame:
+    """(key, row, n, node, root) per row of ``docs``: linked texts have the same root."""
+    given = docs.select(F.col(key).alias("key"), _row(key, text).alias("row"), text_bytes(text).alias("bytes"))
     common = _common_tokens(given, words, percent, common_texts, most_common)
     signatures = written(_signatures(given, common, words, percent), "signatures")
-    members = signatures.select("key", "n", "node")
+    members = signatures.select("key", "row", "n", "node")
     nodes = written(signatures.where("n > 0").dropDuplicates(["node"]), "distinct-sets")
     pairs, stars = _candidates(nodes, percent, crowd)
     families = written(connected_components(pairs.union(stars)), "families")
@@ -182,10 +181,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     # The texts of a family are read again: one text per set.
     sizes = families.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
     blocks = F.ceil(F.col("size") / block).cast("int")
-    placed = written(families.join(sizes, "root").join(nodes.select("node", "key"), "node")
-                     .select("key", "node", F.col("root").alias("family"), blocks.alias("blocks")), "family-texts")
+    placed = written(families.join(sizes, "root").join(nodes.select("node", "row"), "node")
+                     .select("row", "node", F.col("root").alias("family"), blocks.alias("blocks")), "family-texts")
     groups = max(1, placed.count() // 1000)
-    again = join_to_texts(given, placed, "key")
+    again = join_to_texts(given, placed, "row")
 
     def make():
         def step(batch: pa.RecordBatch) -> dict:
@@ -211,7 +210,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
     links = dealt.groupBy("group").applyInPandas(verify, "a long, b long")
     roots = written(connected_components(links), "components")
-    rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """One row per row of ``docs``: ``key``, ``n_shingles`` (size of its set) and
+    ``component_id``, the smallest key that is reachable over links, its own included.
+
+    Two texts are linked when their sets of ``words``-word shingles have a Jaccard similarity
+    of ``percent`` or more. A text of fewer words is one shingle. A text without words, NULL
+    included, is linked with nothing.
+    """
+    rooted = _rooted(docs, key, text, **options)
     least = rooted.where("n > 0").groupBy("root").agg(F.min("key").alias("component_id"))
     return rooted.join(least, "root", "left").select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"),
@@ -221,8 +231,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 def one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """``docs`` with the smallest key of each group of near duplicates; rows without words stay.
 
-    Rows with equal keys stay or go together.
+    Rows equal in key and text stay or go together.
     """
-    found = near_duplicates(docs, key, text, **options)
-    gone = written(found.where(~F.col(key).eqNullSafe(F.col("component_id"))).select(key).distinct(), "near-duplicates")
-    return join_to_texts(docs, gone, key, "left_anti").select(*docs.columns)
+    rooted = _rooted(docs, key, text, **options).where("n > 0")
+    first = rooted.groupBy("root").agg(F.min(F.struct(F.col("key").isNull(), "key", "row")).alias("first"))
+    gone = written(rooted.join(first, "root").where(F.col("row") != F.col("first.row"))
+                   .select(F.col("row").alias("__row")).distinct(), "near-duplicates")
+    return join_to_texts(docs.withColumn("__row", _row(key, text)), gone, "__row", "left_anti").select(*docs.columns)
