@@ -85,6 +85,12 @@ def test_near_duplicates_match_all_pairs(docs, rows):
         assert len(got) == len(rows)
 
 
+def test_texts_with_little_in_common_are_linked_at_a_low_setting(spark):
+    texts = [" ".join(f"w{i}" for i in range(first, first + 100)) for first in (0, 66)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert {r.component_id for r in ngramjoin.near_duplicates(docs, words=1, percent=20).collect()} == {0}
+
+
 def test_near_duplicates_with_missing_and_repeated_keys(spark):
     near = [f"{BASE[k]} extra" for k in range(3)]
     rows = [(None, BASE[0]), (None, BASE[0]), (1, near[0]), (2, BASE[1]), (2, BASE[2]), (3, near[1]), (4, near[2])]

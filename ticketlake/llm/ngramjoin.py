@@ -97,7 +97,7 @@ def _signatures(given: DataFrame, common: np.ndarray, words: int, percent: int)
                 if is_common(prefix, known).any():
                     last = is_common(tokens, known)
                     prefix = np.concatenate([tokens[~last][:p], tokens[last][: max(0, p - int((~last).sum()))]])
-                depth = p // 2 + 1
+                depth = min(p // 2 + 1, n - p + 1)  # linked texts share at least n - p + 1
                 length = min(n, p + depth - 1)
                 others = [np.unique(np.partition(mix(tokens ^ o), length - 1)[:length] >> np.uint64(32)) if n else tokens
                           for o in _OTHER_ORDERS]
