@@ -111,6 +111,12 @@ def test_contamination_finds_passages_and_short_items(spark, docs, rows):
     assert got[passage].n_hit == 60 and got[passage].n_words == 78
 
 
+def test_contamination_finds_items_with_missing_and_repeated_ids(spark, docs):
+    items = spark.createDataFrame([(None, BASE[3]), ("two", BASE[4]), ("two", BASE[5])], "item_id string, text string")
+    got = {r.doc_id: (r.n_hit, r["items"]) for r in decontaminate.mark(docs, items).where("doc_id in (3, 4, 5)").collect()}
+    assert got == {3: (60, [None]), 4: (60, ["two"]), 5: (60, ["two"])}
+
+
 def test_repeated_lines_leave_the_first_copy(spark):
     a, b = _sentence(30), _sentence(30)
     texts = [(1, f"{a}\n{b}\nend"), (2, f"start\n{a}\n\n{b}\nother"), (3, a), (4, None), (5, f"{a}\n{b}\n{a}\n{b}")]

@@ -33,10 +33,11 @@ def lower_ascii(text: Column) -> Column:
 
 
 def _items(benchmark: DataFrame, item: str, text: str, window: int) -> DataFrame:
-    """(item, words, length of a window) of the items that have words."""
-    return benchmark.select(F.col(item).alias("item"), words(lower_ascii(F.col(text))).alias("item_words")) \
+    """(id, words, item, length of a window) of the items that have words; ``item`` is a hash that
+    tells texts with equal or NULL ids apart."""
+    return benchmark.select(F.col(item).alias("id"), words(lower_ascii(F.col(text))).alias("item_words")) \
         .where(F.size("item_words") > 0).distinct() \
-        .withColumn("span", F.least(F.size("item_words"), F.lit(window)))
+        .withColumn("item", F.xxhash64("id", "item_words")).withColumn("span", F.least(F.size("item_words"), F.lit(window)))
 
 
 def _postings(docs: DataFrame, row: Column, text: str, terms: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
         .agg(F.count(F.lit(1)).alias("n"), F.max("use.needed").alias("needed")).where(F.col("n") >= F.col("needed"))
     found = written(aligned.groupBy("row").agg(F.collect_list(F.struct("item", "start")).alias("places")), "bench-places")
     placed_items = found.select("row", F.explode("places").alias("p")).select("row", "p.item", "p.start") \
-        .join(items, "item").groupBy("row").agg(F.collect_list(F.struct("item", "start", "span", "item_words")).alias("places"))
+        .join(items, "item").groupBy("row").agg(F.collect_list(F.struct("id", "start", "span", "item_words")).alias("places"))
 
     read_again = docs.select(F.col(key), row.alias("row"), F.col(text).alias("__text")).join(placed_items, "row") \
         .select(key, "row", "places", words(lower_ascii(F.col("__text"))).alias("w"))
@@ -86,7 +87,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
         offsets = F.sequence(F.lit(0), F.size(p["item_words"]) - p["span"])
         matches = F.filter(offsets, lambda o: (p["start"] + o >= 0) & (
             F.slice(F.col("w"), F.greatest(p["start"] + o, F.lit(0)) + 1, p["span"]) == F.slice(p["item_words"], o + 1, p["span"])))
-        return F.transform(matches, lambda o: F.struct((p["start"] + o).alias("start"), p["span"].alias("span"), p["item"].alias("item")))
+        return F.transform(matches, lambda o: F.struct((p["start"] + o).alias("start"), p["span"].alias("span"), p["id"].alias("item")))
 
     hits = read_again.withColumn("hits", F.flatten(F.transform("places", windows_found))).where(F.size("hits") > 0)
     covered = F.array_distinct(F.flatten(F.transform("hits", lambda h: F.sequence(h["start"], h["start"] + h["span"] - 1))))
