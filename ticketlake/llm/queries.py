@@ -8,7 +8,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, docstats, langid, languagemodel, linededup, mixing, ngramjoin, quality, rulelists, tokenfiles, urlfilter
+from . import (
+    decontaminate,
+    docstats,
+    langid,
+    languagemodel,
+    lexical,
+    linededup,
+    mixing,
+    negatives,
+    ngramjoin,
+    quality,
+    rulelists,
+    tokenfiles,
+    toxicity,
+    urlfilter,
+)
 from .frames import fold, table, written
 
 from ticketlake.session import new_workspace
@@ -104,3 +119,29 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the runs of lines that an earlier one holds."""
     return linededup.remove_repeated_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    items = table(spark, tables_dir, "benchmark")
+    index = lexical.index_documents(table(spark, tables_dir, "documents"), queries=items)
+    return lexical.search(index, items).select("item_id", "rank", F.col("key").alias("doc_id"), "score")
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for one in a hundred embeddings. Components are taken in 256ths, and one
+    label in seven is moved on, so that labels and clusters of vectors disagree."""
+    given = table(spark, tables_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    rows = given.where(finite).select(F.col("vec_id").alias("id"), moved.alias("label"), F.transform(
+        "embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return negatives.mine(rows, rows.where(F.col("id") % 100 == 0))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    docs, held_out = table(spark, tables_dir, "documents"), fold("doc_id", HELD_OUT_FOLDS) == 0
+    model = toxicity.train(docs.where(~held_out), table(spark, tables_dir, "labels").where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
