@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .frames import map_batches, text_bytes
+from .frames import join_to_texts, map_batches, text_bytes, written
 
 WINDOW_WORDS, WINDOW_STEP = 6, 5
 COMMON_BYTES, CLASS_BYTES = 4000, 500
@@ -115,17 +115,20 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     Rows without a text or without a label of 0 or 1 teach nothing. With labelled texts
     of one class only every score is that class, without any it is 0.
     """
-    known = docs.select(F.col(key), text_bytes(text).alias("bytes")) \
-        .join(labels.select(key, F.col(label).alias("toxic")).where(F.col("toxic").isin(0, 1)), key) \
-        .where((F.length("bytes") > 0) & (F.length("bytes") <= longest)).withColumn("name", F.xxhash64("bytes"))
-    sizes = {r.toxic: r for r in known.groupBy("toxic").agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("name").alias("texts")).collect()}
+    texts = docs.select(F.col(key), text_bytes(text).alias("bytes")).withColumn("name", F.xxhash64("bytes")) \
+        .where((F.length("bytes") > 0) & (F.length("bytes") <= longest))
+    # Texts stay where they are: their hashes meet the labels, and only picked ones are fetched.
+    known = written(texts.select(key, "name").join(labels.select(key, F.col(label).alias("toxic"))
+                                                   .where(F.col("toxic").isin(0, 1)), key)
+                    .groupBy("toxic", "name").agg(F.count(F.lit(1)).alias("rows")), "labelled-texts")
+    sizes = {r.toxic: r for r in known.groupBy("toxic").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("texts")).collect()}
     if len(sizes) < 2:
         return CompressionModel(b" " * 8, b" " * 8, np.array([500.0 if 1 in sizes else -500.0, 0, 0]), least_saving)
     share: Column = F.lit(0.0)
     for value, r in sizes.items():
-        share = F.when(F.col("toxic") == value, F.lit(min(1.0, sample_per_class / max(r.texts, 1)))).otherwise(share)
-    picked = known.where(F.pmod("name", F.lit(1_000_003)) < share * 1_000_003) \
+        share = F.when(F.col("toxic") == value, F.lit(min(1.0, sample_per_class / r.texts))).otherwise(share)
+    names = written(known.where(F.pmod("name", F.lit(1_000_003)) < share * 1_000_003).select("toxic", "name").coalesce(1), "picked-texts")
+    picked = join_to_texts(texts.select("name", "bytes"), names, "name") \
         .groupBy("toxic", "name").agg(F.first("bytes").alias("bytes")).collect()
     halves = [[sorted(bytes(r.bytes) for r in picked if r.toxic == c and (r.name >> 24) % 2 == half) for c in (1, 0)]
               for half in (0, 1)]
