@@ -17,8 +17,8 @@ from ticketlake.session import new_workspace
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts that are in no language of the corpus, or have no letter."""
-    judged = langid.identify(docs, langid.train(docs))
-    return judged.where("not lang_rejected").select(*docs.columns)
+    names = ("__language", "__score", "__rejected")
+    return langid.identify(docs, langid.train(docs), names=names).where("not __rejected").select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

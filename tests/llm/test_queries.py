@@ -15,6 +15,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ticketlake.llm import queries
 
@@ -257,3 +258,24 @@ def test_new_operators_take_empty_tables_and_missing_or_repeated_keys(spark):
     labels = spark.createDataFrame([(1, None), (2, 1), (None, 0)], "doc_id long, toxic int")
     assert max(r.score for r in toxicity.score(docs, toxicity.train(docs, labels.limit(0))).collect()) < 1e-9
     assert toxicity.score(docs.limit(0), toxicity.train(docs.limit(0), labels)).count() == 0
+
+
+def test_pipeline_over_documents_whose_columns_look_like_its_own(spark, folder, documents):
+    import corpus_pipeline
+    from ticketlake.session import new_workspace
+
+    path = new_workspace(spark, "pipeline-tables")
+    own = ["lang_pred", "lang_rejected", "target", "copies", "source_size"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("*", *[F.lit("own").alias(c) for c in own])
+    docs.write.parquet(f"{path}/documents.parquet")
+    spark.read.parquet(f"{folder}/benchmark.parquet").write.parquet(f"{path}/benchmark.parquet")
+    kept = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, path)
+        assert kept.columns == docs.columns
+    kept = kept.collect()
+    assert len(kept) > 240 and all(r[c] == "own" for r in kept for c in own)
+    texts = {i: t for i, t, *_ in documents}
+    assert {r.text for r in kept} <= set(texts.values()) and not any(r.text == BENCHMARK[1][1].replace(" ", ", ") for r in kept)
+    result = corpus_pipeline.run(spark, path)
+    assert collections.Counter(r.doc_id for r in result.collect()) == collections.Counter(r.doc_id for r in kept)

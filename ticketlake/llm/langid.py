@@ -30,6 +30,7 @@ from .textarrays import LOWER, Chunk, chunks
 DIMENSIONS = 4096
 UNKNOWN = "und"
 LENGTH_CLASSES = 6
+TEXTS_AT_ONCE = 500  # a text takes DIMENSIONS counts, however short it is
 
 _LETTERS = LOWER.copy()
 _LETTERS[[c for c in range(128) if not chr(c).isalpha()]] = 32
@@ -105,7 +106,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", clusters:
     def frequencies():
         def step(batch: pa.RecordBatch) -> dict:
             total = np.zeros(DIMENSIONS, np.int64)
-            for chunk in chunks(batch.column(0)):
+            for chunk in chunks(batch.column(0), max_texts=TEXTS_AT_ONCE):
                 total += (trigram_counts(chunk) > 0).sum(axis=0)
             return {"cell": np.arange(-1, DIMENSIONS), "n": np.append(batch.num_rows, total)}
         return step
@@ -121,11 +122,12 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", clusters:
     share = F.lit(1.0)
     for name, n in sizes.items():
         share = F.when(F.col("lang") == name, F.lit(min(1.0, sample_per_language / n))).otherwise(share)
-    picked = rows.where(F.pmod(F.xxhash64("bytes"), F.lit(1_000_003)) < share * 1_000_003)
+    # Copies of a text are picked together, so they are made one before they meet in a task.
+    picked = rows.where(F.pmod(F.xxhash64("bytes"), F.lit(1_000_003)) < share * 1_000_003).dropDuplicates(["lang", "bytes"])
 
     def cluster(group: pd.DataFrame) -> pd.DataFrame:
         texts = group["bytes"].sort_values().tolist()
-        counts = np.concatenate([trigram_counts(c) for c in chunks(pa.array(texts, pa.binary()))])
+        counts = np.concatenate([trigram_counts(c) for c in chunks(pa.array(texts, pa.binary()), max_texts=TEXTS_AT_ONCE)])
         v = vectors(counts, idf)
         c = _kmeans(v, clusters)
         best, size = (v @ c.T).max(axis=1), length_class(counts)
@@ -144,36 +146,34 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", clusters:
 
 
 def identify(df: DataFrame, model: LanguageModel, text: str = "text", slack: float = 0.25,
-             keep_text: bool = True) -> DataFrame:
-    """``df`` with ``lang_pred``, ``lang_score`` and ``lang_rejected`` (columns of these names
-    are replaced).
+             keep_text: bool = True, names: tuple[str, str, str] = ("lang_pred", "lang_score", "lang_rejected")) -> DataFrame:
+    """``df`` with the language, its score and whether it is rejected, in columns called
+    ``names`` (columns of these names are replaced).
 
     A text that is NULL or has no letter gets ``und``, score 0 and is rejected; a text too far
     from every centroid keeps its nearest language but is rejected too. A text too short for a
     trigram gets the commonest language and is kept. Without ``keep_text`` the text column is
     left out of the result.
     """
-    added = ["lang_pred", "lang_score", "lang_rejected"]
-    kept = df.drop(*added, *([] if keep_text else [text]))
+    kept = df.drop(*names, *([] if keep_text else [text]))
     spark = df.sparkSession
     shared = spark.sparkContext.broadcast(model)
     passed = kept.columns
 
     def make():
         m = shared.value
-        names = np.array([*m.languages, UNKNOWN], object)
+        languages = np.array([*m.languages, UNKNOWN], object)
 
         def step(batch: pa.RecordBatch) -> dict:
-            parts = [m.judge(trigram_counts(c), slack) for c in chunks(batch.column("__bytes"))]
+            parts = [m.judge(trigram_counts(c), slack) for c in chunks(batch.column("__bytes"), max_texts=TEXTS_AT_ONCE)]
             best, score, far = (np.concatenate(x) for x in zip(*parts, strict=True))
             letters = batch.column("__letters").to_numpy(zero_copy_only=False)
             out = {name: batch.column(name) for name in passed}
-            return out | {"lang_pred": names[np.where(letters, best, -1)].tolist(),
-                          "lang_score": np.where(letters, score, 0.0), "lang_rejected": far | ~letters}
+            judged = languages[np.where(letters, best, -1)].tolist(), np.where(letters, score, 0.0), far | ~letters
+            return out | dict(zip(names, judged, strict=True))
         return step
 
-    schema = T.StructType([*kept.schema, T.StructField("lang_pred", T.StringType()),
-                           T.StructField("lang_score", T.DoubleType()), T.StructField("lang_rejected", T.BooleanType())])
+    schema = T.StructType([*kept.schema, *map(T.StructField, names, (T.StringType(), T.DoubleType(), T.BooleanType()))])
     given = df.select(*[F.col(f"`{c}`") for c in passed], text_bytes(text).alias("__bytes"),
                       F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("__letters"))
     return map_batches(given, make, schema)

@@ -89,26 +89,30 @@ def thresholds(sizes: DataFrame, targets: DataFrame, key: str = "doc_id", source
     return state.select(source, "source_size", "target", "passes", (F.col("prefix") + nearer).alias("threshold"))
 
 
-def with_copies(docs: DataFrame, chosen: DataFrame, key: str = "doc_id", source: str = "source") -> DataFrame:
-    """``docs`` with ``source_size``, ``target`` and ``copies``, how often the mix takes each row.
+def with_copies(docs: DataFrame, chosen: DataFrame, key: str = "doc_id", source: str = "source",
+                names: tuple[str, str, str] = ("source_size", "target", "copies")) -> DataFrame:
+    """``docs`` with its source's size and target and how often the mix takes each row, in
+    columns called ``names`` (columns of these names are replaced).
 
     ``chosen`` comes from ``thresholds``: a written table with a row per source, which Spark
-    broadcasts when its size allows. Columns of these names are replaced.
+    broadcasts when its size allows.
     """
-    added = ["source_size", "target", "copies"]
-    left = docs.drop(*added)
-    joined = left.alias("d").join(chosen.withColumnRenamed(source, "__source").alias("t"),
-                                  F.col(f"d.{source}").eqNullSafe(F.col("__source")), "left")
-    return joined.select(*[F.col(f"d.`{c}`") for c in left.columns], "source_size", "target",
-                         (F.col("passes") + (_hash(key) < F.col("threshold")).cast("long")).alias("copies"))
+    left = docs.drop(*names)
+    about = chosen.select(*[F.col(c).alias(f"__{i}") for i, c in enumerate([source, "source_size", "target", "passes", "threshold"])])
+    joined = left.join(about, F.col(f"`{source}`").eqNullSafe(F.col("__0")), "left")
+    # A text without words costs nothing, but is taken no more often than its source allows.
+    most = F.coalesce(F.ceil(F.try_divide(F.col("__2"), F.col("__1"))), F.lit(1))
+    copies = F.least(F.col("__3") + (_hash(key) < F.col("__4")).cast("long"), most)
+    return joined.select(*[F.col(f"`{c}`") for c in left.columns],
+                         *[c.alias(n) for c, n in zip((F.col("__1"), F.col("__2"), copies), names, strict=True)])
 
 
 def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **shares) -> DataFrame:
-    """The mixed corpus: every row of ``docs`` as often as the mix takes it.
+    """The mixed corpus: every row of ``docs`` as often as the mix takes it, with its own columns.
 
     NULL is a source of its own; texts without words count 0 and go by their hash alone.
     """
-    sizes = written(docs.select(key, source, count_words(text).alias("size")), "mix-sizes")
-    chosen = thresholds(sizes, source_targets(sizes, source, **shares), key, source)
-    taken = with_copies(docs, chosen, key, source).where(F.col("copies") > 0)
-    return taken.withColumn("copies", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*docs.columns)
+    sizes = written(docs.select(key, source, count_words(text).alias("__size")), "mix-sizes")
+    chosen = thresholds(sizes, source_targets(sizes, source, "__size", **shares), key, source, "__size")
+    taken = with_copies(docs, chosen, key, source, ("__source_size", "__target", "__copies")).where(F.col("__copies") > 0)
+    return taken.withColumn("__copies", F.explode(F.sequence(F.lit(1).cast("long"), "__copies"))).select(*docs.columns)

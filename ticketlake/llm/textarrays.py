@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 2_000_000
+CHUNK_TEXTS = 100_000
 _RNG = np.random.default_rng(20240229)
 _BYTE_CODE = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
@@ -68,8 +69,9 @@ class Chunk:
         return total[self.offsets[1:]] - total[self.offsets[:-1]]
 
 
-def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    """Cut a binary array into chunks of about ``max_bytes``; NULL counts as empty."""
+def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES, max_texts: int = CHUNK_TEXTS) -> Iterator[Chunk]:
+    """Cut a binary array into chunks of about ``max_bytes`` and at most ``max_texts``; NULL
+    counts as empty. A single text is never cut: its arrays take some 40 times its bytes."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     if texts.null_count:
@@ -81,7 +83,7 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[Chunk]:
     first = 0
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + max_bytes, "right")) - 1
-        last = min(max(last, first + 1), len(texts))
+        last = min(max(last, first + 1), first + max_texts, len(texts))
         a, b = offsets[first], offsets[last]
         yield Chunk(first, data[a:b], offsets[first:last + 1] - a)
         first = last

@@ -31,7 +31,8 @@ from .frames import map_batches, text_bytes
 
 BLOCK_BYTES = 4_000_000
 DICTIONARY_BYTES = 64_000
-CACHED_WORDS = 500_000
+WORD_MEMORY = 24_000_000  # bytes per generation of remembered words, and of pieces
+ENTRY_BYTES = 200  # what Python needs to keep one entry, besides its text and ids
 
 # Characters that Unicode normalization leaves alone and that are no white space.
 _LATIN = re.compile("[!-~\u00a1-\u012f]+").fullmatch
@@ -62,14 +63,25 @@ class Encoding:
 
 
 class _Remembered(dict):
-    """Serialized ids by word or piece; one that is missing is encoded and kept."""
+    """Serialized ids by word or piece; one that is missing is encoded and kept.
+
+    Entries are held in two generations of ``WORD_MEMORY`` bytes. When the newer one is full the
+    older one is dropped; words that were used since live on.
+    """
 
     def __init__(self, encode: Callable[[bytes | str], bytes]):
         super().__init__()
-        self.encode = encode
+        self.encode, self.older, self.size = encode, {}, 0
 
     def __missing__(self, word: bytes | str) -> bytes:
-        ids = self[word] = self.encode(word)
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.encode(word)
+        self.size += len(word) + len(ids) + ENTRY_BYTES
+        if self.size > WORD_MEMORY:
+            self.older, self.size = dict(self), 0
+            self.clear()
+        self[word] = ids
         return ids
 
 
@@ -113,9 +125,6 @@ class Encoder:
     def __call__(self, text: bytes) -> bytes:
         if not self.by_word:
             return self._whole(text.decode("utf-8")) + self.end
-        for known in (self.words, self.known_pieces):
-            if len(known) > CACHED_WORDS:
-                known.clear()
         return b"".join(map(self.words.__getitem__, text.split())) + self.end
 
 
@@ -234,27 +243,29 @@ def _decoded(spark: SparkSession, path: str, blocks: DataFrame, column: str, kin
     stored = {r.hash: (bytes(r.dictionary), r.id_bytes) for r in spark.read.parquet(f"{path}/dictionary").collect()}
     key_type = blocks.schema["keys"].dataType.elementType.simpleString()
 
-    def make():
+    target = T.StructType.fromDDL(f"key {key_type}, start long, n_tokens long, {column} {kind}")
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
+        from pyspark.sql.pandas.types import to_arrow_schema
 
+        _encoders.clear()  # the worker may have written the files; reading needs no words
         openers = {name: (zstandard.ZstdDecompressor(dict_data=_dictionary(d)).decompress, np.dtype(f"<u{size}"))
                    for name, (d, size) in stored.items()}
-
-        def step(batch: pa.RecordBatch) -> dict:
-            out: dict[str, list] = {"key": [], "start": [], "n_tokens": [], column: []}
-            for row in batch.to_pylist():
+        arrow = to_arrow_schema(target)
+        for batch in batches:
+            for i in range(batch.num_rows):  # one block at a time, whatever the batch holds
+                row = batch.slice(i, 1).to_pylist()[0]
                 decompress, id_type = openers[row["dictionary_hash"]]
-                frames, at = memoryview(row["frames"]), 0
+                frames, at, out = memoryview(row["frames"]), 0, []
                 for k, start, length in zip(row["keys"], row["starts"], row["lengths"], strict=True):
                     ids = np.frombuffer(decompress(frames[at:at + length]), id_type)
                     at += length
-                    for name, v in zip(out, (k, row["base"] + start, len(ids), value(ids)), strict=True):
-                        out[name].append(v)
-            return out
-        return step
+                    out.append((k, row["base"] + start, len(ids), value(ids)))
+                yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(zip(*out, strict=True), arrow, strict=True)],
+                                                 schema=arrow)
 
-    # A block row holds megabytes: few of them per Arrow batch are enough.
-    return map_batches(blocks, make, f"key {key_type}, start long, n_tokens long, {column} {kind}")
+    return blocks.mapInArrow(decode, target)
 
 
 def read_tokens(spark: SparkSession, path: str, keys: list | None = None) -> DataFrame:
