@@ -48,6 +48,17 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
+def send_fewer_rows(spark: SparkSession, rows: int = 1000) -> None:
+    """Let tasks hand texts to Python ``rows`` at a time, unless the session has its own setting.
+
+    Spark's default of 10,000 suits short rows; that many documents fill the memory that an
+    executor has beside its heap, once in the JVM and once in the Python worker.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(setting) == "10000":
+        spark.conf.set(setting, str(rows))
+
+
 def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]],
                 schema: str | T.StructType) -> DataFrame:
     """Arrow batches of ``df`` through a function that returns the output columns.
@@ -59,6 +70,7 @@ def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dic
     from pyspark.sql.pandas.types import to_arrow_schema
 
     arrow = to_arrow_schema(target)
+    send_fewer_rows(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = make()
