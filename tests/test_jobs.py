@@ -220,3 +220,61 @@ def test_recorded_ledger_equals_the_computed_one(spark, small):
     loaded = sorted(map(tuple, files.record_loaded_files(spark, small).collect()), key=repr)
     computed = sorted(map(tuple, files.expected_ledger(spark, small).collect()), key=repr)
     assert loaded == computed
+
+
+def _complaint(complaint_id, status, day):
+    """A made-up complaint row."""
+    when = dt.datetime(2025, 1, day)
+    return (complaint_id, "c", "a", "Billing", status, when, None, "call", when)
+
+
+def test_a_merge_writes_only_the_buckets_of_its_ids(spark, workdir):
+    from ticketlake.jobs.marts import MartStore
+    from ticketlake.schemas import COMPLAINT
+
+    store = MartStore(spark, workdir)
+    store.write_fact(spark.createDataFrame([_complaint(f"K{i}", "Backlog", 1) for i in range(300)] + [_complaint("K7", "old", 1)], COMPLAINT))
+    before = {r.bucket: r.folder for r in store.facts.manifest()}
+    fact = store.merge_fact(spark.createDataFrame(
+        [_complaint("K7", "Resolved", 2), _complaint("K8", "late", 1), _complaint("N1", "Backlog", 3)], COMPLAINT))
+    after = {r.bucket: r.folder for r in store.facts.manifest()}
+    changed = [b for b in after if after[b] != before.get(b)]
+    assert 1 <= len(changed) <= 2 and len(before) > 20
+    rows = {r.complaint_id: r.resolution_status for r in fact.collect()}
+    # K8's row is not above the mark, so it doesn't enter.
+    assert (len(rows), fact.count(), rows["K7"], rows["K8"], rows["N1"]) == (301, 301, "Resolved", "Backlog", "Backlog")
+    assert store.facts.newest() == dt.datetime(2025, 1, 3) and store.facts.newest(0) == dt.datetime(2025, 1, 1)
+    assert store.facts.read(0).count() == 301 and sum(r.rows for r in store.facts.manifest()) == 301
+
+
+def test_old_snapshots_of_a_replay_expire(spark, workdir):
+    from ticketlake.jobs.backfill import expire_snapshots, replay_daily
+    from ticketlake.schemas import COMPLAINT
+    from ticketlake.sources.store import SnapshotTable
+
+    rows = [_complaint(i, "Backlog", day) for i, day in [("A", 1), ("A", 1), ("B", 1), ("A", 3), ("C", 3), ("D", 9), ("D", 11)]]
+    facts = replay_daily(spark, spark.createDataFrame(rows, COMPLAINT), workdir)
+    got = [(r.snapshot_date.day, r.rows, r.kept) for r in expire_snapshots(facts).orderBy("snapshot_date").collect()]
+    assert got == [(1, 3, False), (3, 3, False), (9, 4, True), (11, 4, True)]
+    assert facts.numbers() == [2, 3] and facts.read().count() == 4
+    assert all(r.kept for r in expire_snapshots(facts).collect()) and facts.numbers() == [2, 3]
+    with pytest.raises(PermissionError):
+        SnapshotTable(spark, facts.root, COMPLAINT).delete(2)
+
+
+def test_customer_overview_and_open_complaints(spark):
+    from ticketlake.plans import reports
+
+    at = [dt.datetime(2025, 1, d, 12) for d in range(1, 6)]
+    current = spark.createDataFrame([
+        ("1", "X", "Billing", "Resolved", at[0], at[2], "call"), ("1", "X", "Network", None, at[1], None, "webform"),
+        ("2", "X", None, "resolved", None, None, "call"), ("3", "gone", "Billing", "Resolved", at[3], at[0], "call"),
+        ("4", None, "Billing", "Resolved", at[3], None, "social")],
+        "complaint_id string, customer_id string, complaint_category string, resolution_status string, "
+        "complaint_date timestamp_ntz, resolution_date timestamp_ntz, channel string")
+    customers = spark.createDataFrame([("X", "n", "e"), ("Y", None, None)], "customer_id string, customer_name string, email string")
+    assert {tuple(r[:5]) + (tuple(r.channels), r.top_category) for r in reports.customer_overview(customers, current).collect()} == {
+        ("X", "n", "e", 3, 2, ("call", "webform"), "Billing"), ("Y", None, None, 0, 0, (), None)}
+    got = {(r.day.day, r.channel): (r.opened, r.closed, r.open) for r in reports.daily_open_complaints(current).collect()}
+    assert len(got) == 4 * 3 and got[1, "call"] == (1, 0, 1) and got[2, "call"] == (0, 0, 1) and got[3, "call"] == (0, 1, 0)
+    assert got[4, "call"] == (1, 1, 0) and got[4, "webform"] == (0, 0, 1) and got[4, "social"] == (0, 0, 0)

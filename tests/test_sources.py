@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.jobs import extract
 from ticketlake.sources import csv_files, json_files
-from ticketlake.sources.listing import list_files
+from ticketlake.sources.listing import inventory, list_files, with_content_tags
 from ticketlake.sources.sheets import grid_to_table
 
 
@@ -206,3 +206,47 @@ def test_list_files_keeps_odd_names_and_filters_suffix(spark, workdir):
         _write(f"{root}/in/{name}", "h\n1\n")
     got = sorted(r["object_key"] for r in list_files(spark, f"{root}/in", ".csv").collect())
     assert got == ["a b.csv", "k=v%27s/p.csv", "q'r.csv", "sub/deep.csv", "x+y.CSV"]
+
+
+def test_names_with_brackets_are_no_patterns(spark, workdir):
+    """``day [1]`` read as a pattern would mean ``day 1``: each file gives its own rows once."""
+    src = f"{_local(workdir)}/odd names"
+    for i, name in enumerate(("day 1", "day [1]", "day {1,2}?")):
+        _write(f"{src}/csv/{name}.csv", f"Customer_ID,Name\nCUS{i},n{i}\n")
+        _write(f"{src}/json/{name}.json", json.dumps([{"complaint_id": f"S{i}"}]))
+    customers = extract.extract_files(spark, f"{src}/csv", f"{workdir}/lake", extract.CUSTOMERS, "2026-01-01 06:00:00")
+    social = extract.extract_files(spark, f"{src}/json", f"{workdir}/lake", extract.SOCIAL_MEDIA, "2026-01-01 06:00:00")
+    for rows, column, prefix in ((customers, "customer_id", "CUS"), (social, "complaint_id", "S")):
+        got = sorted((r[column], r["lake_file"].rsplit("/", 1)[1]) for r in rows.collect())
+        assert got == [(f"{prefix}0", "day 1.parquet"), (f"{prefix}1", "day [1].parquet"), (f"{prefix}2", "day {1,2}?.parquet")]
+
+
+def test_csv_blank_lines_before_the_header_are_skipped(spark, workdir):
+    _write(f"{_local(workdir)}/blank/a.csv", "\n\nid,name\n1,x\n\n2,y\n3\n")
+    rows = csv_files.read_headed_csv(spark, [f"{_local(workdir)}/blank/a.csv"]).collect()
+    assert sorted((r["id"], r["name"]) for r in rows) == [("1", "x"), ("2", "y"), ("3", None)]
+
+
+@pytest.mark.parametrize("line, fits", [("1,2,,lost", False), ("1,2,", False), ('"1,1","a ""b"", c"', True), ("1,", True), ("1", True)])
+def test_csv_rows_with_surplus_fields_fail(spark, workdir, line, fits):
+    path = f"{_local(workdir)}/surplus/a.csv"
+    _write(path, f"id,name\n0,x\n{line}\n")
+    if fits:
+        assert len(csv_files.read_headed_csv(spark, [path]).collect()) == 2
+    else:
+        with pytest.raises(Exception, match="more fields than the header"):
+            csv_files.read_headed_csv(spark, [path]).collect()
+
+
+def test_inventory_lists_every_file_with_its_tag(spark, workdir):
+    import hashlib
+
+    root, texts = f"{_local(workdir)}/inventory", {"_SUCCESS": "", "a b/[x] 50%+'q'.parquet": "abc", "a b/.hidden": "h", "_tmp/ü": "long " * 9, "_committed_1": "c"}
+    for name, text in texts.items():
+        _write(f"{root}/{name}", text)
+    want = {(name, len(text.encode()), hashlib.md5(text.encode()).hexdigest()) for name, text in texts.items()}
+    found = inventory(spark, root)
+    assert {tuple(r) for r in found.collect()} == want
+    # Files beyond the bound are hashed in pieces.
+    again = with_content_tags(spark, root, found.drop("etag"), whole_bytes=2)
+    assert {tuple(r) for r in again.collect()} == want

@@ -220,7 +220,6 @@ def cross_channel_id_collisions(spark: SparkSession, tables_dir: str) -> DataFra
     return marts.cross_channel_id_collisions(Models(spark, tables_dir).fact_complaints)
 
 
-
 def complaint_resolution_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resolution counts and times per channel and category, over current complaint states."""
     return reports.resolution_summary(marts.latest_complaint_versions(Models(spark, tables_dir).fact_complaints))
@@ -235,3 +234,15 @@ def agent_open_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_complaint_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and distinct complaints per complaint day and channel."""
     return reports.daily_intake(Models(spark, tables_dir).fact_complaints)
+
+
+def customer_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Service-desk table: every known customer with a summary of their complaints, published in full."""
+    m = Models(spark, tables_dir)
+    overview = reports.customer_overview(m.dim_customers, marts.latest_complaint_versions(m.fact_complaints))
+    return _store(spark, "customer-overview").publish_dimension("customer_overview", overview)
+
+
+def daily_open_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complaints opened, closed and still open for every day and channel."""
+    return reports.daily_open_complaints(marts.latest_complaint_versions(Models(spark, tables_dir).fact_complaints))

@@ -58,3 +58,25 @@ def replay_daily(spark: SparkSession, staged: DataFrame, root: str) -> SnapshotT
         if day["newest"] is not None and (mark is None or day["newest"] > mark):
             mark = day["newest"]
     return facts
+
+
+def expire_snapshots(facts: SnapshotTable, keep_days: int = 7) -> DataFrame:
+    """Delete the snapshots of a replay whose day lies more than ``keep_days`` before the last one.
+
+    ``facts`` is what ``replay_daily`` returned, so only snapshots of that replay can go. Returns
+    (snapshot_date, rows, kept) for each snapshot there was. The last one always stays; a
+    second call finds nothing more to delete.
+    """
+    spark = facts.spark
+    by_day = spark.read.parquet(facts.root.removesuffix("/fact") + "/staged_by_day")
+    days = [r[0] for r in by_day.select(DAY_COLUMN).distinct().orderBy(DAY_COLUMN).collect()]
+    numbers = facts.numbers()
+    # Rows are counted from the files' footers, all snapshots in one pass.
+    number = F.regexp_extract("_metadata.file_path", r"/snapshot-(\d+)/", 1).cast("int")
+    counts = dict(spark.read.schema(facts.schema).parquet(*[facts.path(n) for n in numbers])
+                  .groupBy(number.alias("n")).agg(F.count(F.lit(1)).alias("rows")).collect())
+    rows = [(days[n], counts.get(n, 0), days[n] is not None and (days[-1] - days[n]).days <= keep_days) for n in numbers]
+    for n, (_, _, kept) in zip(numbers, rows, strict=True):
+        if not kept:
+            facts.delete(n)
+    return spark.createDataFrame(rows, "snapshot_date date, rows bigint, kept boolean")

@@ -2,7 +2,8 @@
 
 Every publication writes the next snapshot of its table, so the previous one stays current
 until the new one is complete. A merge reads the newest fact snapshot; the rows it brings in
-are written once, since both the replaced rows and the new ones are found from them.
+are written once, since both the replaced rows and the new ones are found from them. The fact
+lies in buckets by complaint id, so a small merge leaves most of it where it is.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from ticketlake.operators.merge import upsert
 from ticketlake.plans import marts
 from ticketlake.schemas import COMPLAINT
-from ticketlake.sources.store import SnapshotTable
+from ticketlake.sources.store import BucketedTable, SnapshotTable
 
 
 class MartStore:
@@ -22,7 +23,7 @@ class MartStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.facts = SnapshotTable(spark, f"{self.root}/fact_complaints", COMPLAINT)
+        self.facts = BucketedTable(spark, f"{self.root}/fact_complaints", COMPLAINT, "complaint_id")
         self.changes = SnapshotTable(spark, f"{self.root}/fact_changes", COMPLAINT)
 
     def publish_dimension(self, name: str, df: DataFrame) -> DataFrame:
@@ -48,10 +49,13 @@ class MartStore:
         """Merge staged rows into the fact and write the result as a new snapshot (returned).
 
         The target is ``target`` when given (a fact kept elsewhere), else the newest snapshot;
-        with neither, the target is empty and every staged row enters.
+        with neither, the target is empty and every staged row enters. Merging into the newest
+        snapshot takes the mark from its manifest and rewrites only the buckets that change.
         """
-        if target is None:
-            previous = self.facts.latest_number()
-            target = self.facts.read(previous) if previous is not None else self.facts.read()
-        changes = self.changes.read(self.changes.write(marts.fact_changes(target, staged, use_mark=use_mark)))
-        return self.write_fact(upsert(target, changes, ["complaint_id"]))
+        if target is not None:
+            changes = self.changes.read(self.changes.write(marts.fact_changes(target, staged, use_mark=use_mark)))
+            return self.write_fact(upsert(target, changes, ["complaint_id"]))
+        newest = self.facts.newest() if use_mark else None
+        mark = F.lit(None).cast("timestamp_ntz") if newest is None else F.lit(newest).cast("timestamp_ntz")
+        changes = self.changes.read(self.changes.write(marts.fact_changes(staged, staged, use_mark=use_mark, mark=mark)))
+        return self.facts.read(self.facts.merge(changes))

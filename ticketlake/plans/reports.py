@@ -7,6 +7,8 @@ small per-group result meets a dimension.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,3 +80,47 @@ def contact_episodes(current: DataFrame, gap_hours: int = 168) -> DataFrame:
     return numbered.groupBy("customer_id", "episode").agg(
         F.min("first").alias("first_complaint"), F.max("last").alias("last_complaint"), F.sum("n").alias("complaints"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("channels")))).alias("channels")).drop("episode")
+
+
+def customer_overview(customers: DataFrame, current: DataFrame) -> DataFrame:
+    """Each known customer with a summary of all their complaints (current states).
+
+    Complaints are first counted per customer, channel, category and state, so a customer who
+    holds a large share of them is a few rows before anything is gathered.
+    """
+    counted = current.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "channel", "complaint_category").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(~F.col("resolution_status").eqNullSafe("Resolved")).alias("open"),
+        F.max("complaint_date").alias("last"))
+    per_category = counted.groupBy("customer_id", "complaint_category").agg(
+        F.sum("n").alias("n"), F.sum("open").alias("open"), F.max("last").alias("last"), F.collect_set("channel").alias("channels"))
+    # Among equally frequent categories the least one wins: its order is the smallest first.
+    frequent = F.when(F.col("complaint_category").isNotNull(), F.struct((-F.col("n")).alias("n"), "complaint_category"))
+    summary = per_category.groupBy("customer_id").agg(
+        F.sum("n").alias("complaints"), F.sum("open").alias("open_complaints"), F.max("last").alias("last_complaint"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("channels")))).alias("channels"), F.min(frequent).alias("top"))
+    return customers.join(summary, "customer_id", "left").select(
+        "customer_id", "customer_name", "email", F.coalesce("complaints", F.lit(0)).alias("complaints"),
+        F.coalesce("open_complaints", F.lit(0)).alias("open_complaints"), "last_complaint",
+        F.coalesce("channels", F.array().cast("array<string>")).alias("channels"), F.col("top.complaint_category").alias("top_category"))
+
+
+def daily_open_complaints(current: DataFrame, channels: Sequence[str] = ("call", "webform", "social")) -> DataFrame:
+    """Per calendar day and channel: complaints opened, closed, and open at the day's end.
+
+    A resolved complaint closes at its resolution, but never before it opened. Complaints
+    without a date, and resolved ones without a resolution date, are left out. The running sum
+    sees one row per day and channel.
+    """
+    resolved = F.col("resolution_status").eqNullSafe("Resolved")
+    dated = current.where(F.col("complaint_date").isNotNull() & (~resolved | F.col("resolution_date").isNotNull()))
+    closed = F.when(resolved, F.greatest("resolution_date", "complaint_date"))
+    events = dated.select("channel", F.explode(F.array(
+        F.struct(F.to_date("complaint_date").alias("day"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+        F.struct(F.to_date(closed).alias("day"), F.lit(0).alias("opened"), F.lit(1).alias("closed")))).alias("e")) \
+        .where("e.day is not null").groupBy("channel", "e.day").agg(F.sum("e.opened").alias("opened"), F.sum("e.closed").alias("closed"))
+    span = events.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+    days = span.select(F.explode(F.sequence("first", "last")).alias("day")) \
+        .withColumn("channel", F.explode(F.array(*map(F.lit, channels))))
+    filled = days.join(events, ["day", "channel"], "left").fillna(0, ["opened", "closed"])
+    so_far = Window.partitionBy("channel").orderBy("day")
+    return filled.select("day", "channel", "opened", "closed", F.sum(F.col("opened") - F.col("closed")).over(so_far).alias("open"))

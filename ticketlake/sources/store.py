@@ -18,7 +18,10 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
+
+from ticketlake.functions.paths import literal_path
+from ticketlake.operators.merge import upsert
 
 VERSION_COLUMN = "_file_version"
 _SNAPSHOT = re.compile(r"^snapshot-(\d{6,})$")
@@ -35,20 +38,21 @@ def file_version(object_key: Column, etag: Column, size: Column, replaced: Colum
     return F.substring(F.sha2(ident, 256), 1, 24)
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path as it names it."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     return fs.exists(jpath)
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     if not fs.exists(jpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
@@ -61,8 +65,10 @@ class SnapshotTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._made: set[int] = set()
 
-    def _complete(self) -> list[int]:
+    def numbers(self) -> list[int]:
+        """The complete snapshots, oldest first."""
         out = []
         for name in list_children(self.spark, self.root):
             m = _SNAPSHOT.match(name)
@@ -71,7 +77,7 @@ class SnapshotTable:
         return sorted(out)
 
     def latest_number(self) -> int | None:
-        done = self._complete()
+        done = self.numbers()
         return done[-1] if done else None
 
     def path(self, number: int) -> str:
@@ -90,8 +96,81 @@ class SnapshotTable:
             latest = self.latest_number()
             number = 0 if latest is None else latest + 1
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path(number))
+        self._made.add(number)
         return number
 
+    def delete(self, number: int) -> None:
+        """Delete a snapshot that this object wrote; others are left to whoever made them."""
+        if number not in self._made:
+            raise PermissionError(f"snapshot {number} of {self.root} was not written by this run")
+        fs, path = file_system(self.spark, self.path(number))
+        fs.delete(path, True)
+        self._made.discard(number)
+
+
+BUCKET_COLUMN = "_bucket"
+MANIFEST = StructType([StructField("bucket", IntegerType()), StructField("folder", StringType()),
+                       StructField("rows", LongType()), StructField("newest", TimestampNTZType())])
+
+
+class BucketedTable:
+    """A table merged by key, in which a merge rewrites only the buckets that its keys fall in.
+
+    Rows lie in buckets by a hash of their key. A snapshot is a small manifest: per bucket the
+    folder that holds it, its number of rows and its greatest stamp. Buckets that a merge
+    doesn't touch stay in the folders of earlier snapshots.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str,
+                 stamp: str = "load_timestamp", buckets: int = 32):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self.key, self.stamp, self.buckets = key, stamp, buckets
+        self.manifests = SnapshotTable(spark, f"{self.root}/manifests", MANIFEST)
+
+    def latest_number(self) -> int | None:
+        return self.manifests.latest_number()
+
+    def manifest(self, number: int | None = None) -> list:
+        """The manifest's rows, at most one per bucket."""
+        return self.manifests.read(number).collect()
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def _rows(self, manifest: list) -> DataFrame:
+        if not manifest:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[literal_path(r.folder) for r in manifest])
+
+    def read(self, number: int | None = None) -> DataFrame:
+        """The given or newest snapshot; an empty table when there is none."""
+        return self._rows(self.manifest(number))
+
+    def newest(self, number: int | None = None):
+        """The greatest stamp of a snapshot, from its manifest; None when it has none."""
+        return max((r.newest for r in self.manifest(number) if r.newest is not None), default=None)
+
+    def write(self, df: DataFrame, untouched: list = ()) -> int:
+        """Write ``df`` as the next snapshot, together with the ``untouched`` manifest rows."""
+        latest = self.latest_number()
+        number = 0 if latest is None else latest + 1
+        folder = f"{self.root}/rows/snapshot-{number:06d}"
+        df.select(*self.schema.fieldNames()).withColumn(BUCKET_COLUMN, self._bucket()).hint("rebalance", BUCKET_COLUMN) \
+            .write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(folder)
+        stored = self.spark.read.schema(StructType([*self.schema.fields, StructField(BUCKET_COLUMN, IntegerType())])).parquet(literal_path(folder))
+        written = stored.groupBy(F.col(BUCKET_COLUMN).alias("bucket")).agg(
+            F.count(F.lit(1)).alias("rows"), F.max(self.stamp).alias("newest")).collect()
+        rows = [(r.bucket, f"{folder}/{BUCKET_COLUMN}={r.bucket}", r.rows, r.newest) for r in written]
+        manifest = self.spark.createDataFrame([*rows, *map(tuple, untouched)], MANIFEST)
+        return self.manifests.write(manifest.coalesce(1), number)
+
+    def merge(self, changes: DataFrame) -> int:
+        """Replace the rows of every key in ``changes``, a written table, and add its rows."""
+        touched = {r.bucket for r in changes.select(self._bucket().alias("bucket")).distinct().collect()}
+        before = self.manifest()
+        target = self._rows([r for r in before if r.bucket in touched])
+        return self.write(upsert(target, changes, [self.key]), [r for r in before if r.bucket not in touched])
+
 
 class RawTable:
     """An append-only raw table partitioned by lake file version."""
@@ -103,8 +182,6 @@ class RawTable:
 
     @property
     def stored_schema(self) -> StructType:
-        from pyspark.sql.types import StringType, StructField
-
         return StructType([*self.schema.fields, StructField(VERSION_COLUMN, StringType(), True)])
 
     def exists(self) -> bool:
