@@ -5,7 +5,7 @@ words (or lines) of all texts of a batch at once and hash them with a polynomial
 bytes modulo 2**64, so no Python object is made per word. Two different words collide with
 a probability of about 2**-60.
 
-Batches are cut into chunks of about a megabyte of text (never inside a text), which bounds
+Batches are cut into chunks of half a megabyte of text (never inside a text), which bounds
 the memory of a task whatever the lengths of the texts.
 """
 
@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 500_000
 CHUNK_TEXTS = 100_000
 _RNG = np.random.default_rng(20240229)
 _BYTE_CODE = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
