@@ -80,5 +80,7 @@ def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dic
                 yield pa.RecordBatch.from_arrays(
                     [out[f.name].cast(f.type) if isinstance(out[f.name], (pa.Array, pa.ChunkedArray))
                      else pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
+                del batch, out
+        pa.default_memory_pool().release_unused()  # the worker lives on and serves other tasks
 
     return df.mapInArrow(run, target)
