@@ -31,7 +31,7 @@ from .frames import map_batches, text_bytes
 
 BLOCK_BYTES = 4_000_000
 DICTIONARY_BYTES = 64_000
-WORD_MEMORY = 8_000_000  # bytes per generation of remembered words, and of pieces
+WORD_MEMORY = 16_000_000  # bytes per generation of remembered words, and of pieces
 ENTRY_BYTES = 200  # what Python needs to keep one entry, besides its text and ids
 
 # Characters that Unicode normalization leaves alone and that are no white space.
