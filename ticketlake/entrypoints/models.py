@@ -12,12 +12,15 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketlake.jobs.marts import MartStore
 from ticketlake.operators import quality
 from ticketlake.operators.merge import union_all
+from ticketlake.operators.profile import profile
 from ticketlake.plans import marts, repairs, reports, staging
 from ticketlake.plans.rules import ACCEPTED_STATUSES, LIVE_RULES, STRICT_RULES
+from ticketlake.schemas import RAW_TABLES
 from ticketlake.session import new_workspace
 from ticketlake.sources.tables import TableSet
 
@@ -136,6 +139,17 @@ def relink_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.write_fact(repairs.relink(store.write_fact(m.fact_complaints), m.dim_customers, m.dim_agents))
 
 
+def standardize_complaint_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full fact with one spelling per category and status, written as a new snapshot.
+
+    The replaced spellings are published beside it as ``label_spellings``.
+    """
+    store = _store(spark, "labels")
+    fact = store.write_fact(Models(spark, tables_dir).fact_complaints)
+    spellings = store.publish_dimension("label_spellings", repairs.label_spellings(fact))
+    return store.write_fact(repairs.standardize_labels(fact, spellings))
+
+
 def customer_contact_episodes(spark: SparkSession, tables_dir: str, gap_hours: int = 168) -> DataFrame:
     """Each customer's complaints over all channels, joined into episodes by their distance."""
     current = marts.latest_complaint_versions(Models(spark, tables_dir).fact_complaints)
@@ -210,6 +224,13 @@ def complaints_with_dimensions(spark: SparkSession, tables_dir: str) -> DataFram
     return marts.complaints_with_dimensions(m.fact_complaints, m.dim_customers, m.dim_agents)
 
 
+def complaints_point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each complaint with its customer's and agent's details as they were known when it was made."""
+    m = Models(spark, tables_dir)
+    return marts.complaints_point_in_time(m.fact_complaints, marts.dim_customers_history(m.stg_customers),
+                                          marts.dim_agents_history(m.stg_agents))
+
+
 def latest_complaint_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest row per complaint id and channel."""
     return marts.latest_complaint_versions(Models(spark, tables_dir).fact_complaints)
@@ -243,6 +264,13 @@ def customer_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _store(spark, "customer-overview").publish_dimension("customer_overview", overview)
 
 
+def profile_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, blank and distinct values and the range of every column of the raw tables."""
+    tables = Models(spark, tables_dir)
+    return union_all(*(profile(tables.raw(name).select(*schema.fieldNames())).select(F.lit(name).alias("table_name"), "*")
+                       for name, schema in RAW_TABLES.items()))
+
+
 def daily_open_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complaints opened, closed and still open for every day and channel."""
     return reports.daily_open_complaints(marts.latest_complaint_versions(Models(spark, tables_dir).fact_complaints))

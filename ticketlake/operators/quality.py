@@ -2,9 +2,9 @@
 
 A rule passes when it finds nothing. The four rule kinds each have a function that
 returns the offending rows, and ``run_checks`` evaluates a whole rule set into one table
-of ``(model, column_name, rule, failures, passed)``. It computes all not-null and
-accepted-values counts of a model in a single aggregation pass over that model; unique
-and relationship rules are one grouped count or anti join each.
+of ``(model, column_name, rule, failures, passed)``. It reads every model once, whatever the
+number of rules: each row yields the values that its rules need to see, and one grouped count
+per rule and value answers all of them.
 """
 
 from __future__ import annotations
@@ -65,52 +65,48 @@ def relationships(child: DataFrame, column: str, parent: DataFrame, field: str)
     return skew_safe_join(child.where(F.col(column).isNotNull()), keys, column, "left_anti")
 
 
-def orphan_count(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """One row ``f``: the number of child rows whose non-NULL key has no parent.
+def _findings(df: DataFrame, own: list[tuple[int, Rule]], children: list[tuple[int, Rule]]) -> DataFrame:
+    """(rule, value, rows, known): what the rows of one model tell each rule.
 
-    Child rows are counted per key first (partial counts per task), so only one row per
-    key and task reaches the anti join, however many rows a hot key holds.
+    ``own`` are the rules on this model, ``children`` the relationship rules that look their
+    values up in it. A row without fault gives nothing to its not-null and accepted-values rules.
     """
-    per_key = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    keys = parent.select(F.col(field).alias(column))
-    orphans = per_key.join(keys, column, "left_anti")
-    return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("f"))
-
-
-def _row(rule: Rule, failures: Column) -> Column:
-    return F.struct(F.lit(rule.model).alias("model"), F.lit(rule.column).alias("column_name"),
-                    F.lit(rule.kind).alias("rule"), failures.cast("bigint").alias("failures"))
+    def item(number: int, column: str, when: Column, rows: int, known: bool) -> Column:
+        return F.when(when, F.struct(F.lit(number).alias("rule"), F.col(column).cast("string").alias("value"),
+                                     F.lit(rows).cast("bigint").alias("rows"), F.lit(known).alias("known")))
 
-
-def _single_pass(df: DataFrame, rules: list[Rule]) -> DataFrame:
-    aggs = []
-    for i, rule in enumerate(rules):
-        if rule.kind == NOT_NULL:
-            aggs.append(F.count_if(F.col(rule.column).isNull()).alias(f"r{i}"))
-        else:
-            aggs.append(F.count_distinct(F.when(_outside(rule.column, rule.values), F.col(rule.column)))
-                        .alias(f"r{i}"))
-    counted = df.agg(*aggs)
-    rows = F.array(*[_row(rule, F.coalesce(F.col(f"r{i}"), F.lit(0))) for i, rule in enumerate(rules)])
-    return counted.select(F.inline(rows))
+    items = []
+    for number, rule in own:
+        seen = {NOT_NULL: F.col(rule.column).isNull(), ACCEPTED_VALUES: _outside(rule.column, rule.values)}
+        items.append(item(number, rule.column, seen.get(rule.kind, F.col(rule.column).isNotNull()), 1, False))
+    items += [item(number, rule.field, F.col(rule.field).isNotNull(), 0, True) for number, rule in children]
+    return df.select(F.inline(F.array_compact(F.array(*items))))
 
 
 def run_checks(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """Evaluate every rule; one result row per rule, in no particular order."""
-    parts: list[DataFrame] = []
-    by_model: dict[str, list[Rule]] = {}
-    for rule in rules:
-        if rule.kind in (NOT_NULL, ACCEPTED_VALUES):
-            by_model.setdefault(rule.model, []).append(rule)
-        elif rule.kind == UNIQUE:
-            n = unique(models[rule.model], rule.column).agg(F.count(F.lit(1)).alias("f"))
-            parts.append(n.select(F.inline(F.array(_row(rule, F.col("f"))))))
-        elif rule.kind == RELATIONSHIPS:
-            n = orphan_count(models[rule.model], rule.column, models[rule.parent], rule.field)
-            parts.append(n.select(F.inline(F.array(_row(rule, F.col("f"))))))
-        else:
-            raise ValueError(f"unknown rule kind {rule.kind!r}")
-    for model, model_rules in by_model.items():
-        parts.append(_single_pass(models[model], model_rules))
-    result = reduce(lambda a, b: a.unionByName(b), parts)
-    return result.withColumn("passed", F.col("failures") == 0)
+    """Evaluate every rule; one result row per rule, in no particular order.
+
+    Values are compared by their text. Parents meet their children's keys in the same grouped
+    count, so there is no join, and a key that many rows share is combined before the shuffle.
+    """
+    unknown = {r.kind for r in rules} - {NOT_NULL, UNIQUE, ACCEPTED_VALUES, RELATIONSHIPS}
+    if unknown:
+        raise ValueError(f"unknown rule kinds {sorted(unknown)}")
+    numbered = list(enumerate(rules))
+    read = dict.fromkeys([r.model for r in rules] + [r.parent for r in rules if r.kind == RELATIONSHIPS])
+    found = reduce(DataFrame.unionAll, [
+        _findings(models[m], [(i, r) for i, r in numbered if r.model == m],
+                  [(i, r) for i, r in numbered if r.kind == RELATIONSHIPS and r.parent == m]) for m in read])
+    values = found.groupBy("rule", "value").agg(F.sum("rows").alias("rows"), F.max("known").alias("known"))
+    measures = {
+        NOT_NULL: F.sum("rows"),
+        UNIQUE: F.count_if(F.col("rows") > 1),
+        ACCEPTED_VALUES: F.count(F.lit(1)),
+        RELATIONSHIPS: F.sum(F.when(F.col("known"), 0).otherwise(F.col("rows"))),
+    }
+    counts = values.groupBy("rule").agg(F.struct(*[m.alias(kind) for kind, m in measures.items()]).alias("n"))
+    by_rule = counts.agg(F.map_from_entries(F.collect_list(F.struct("rule", "n"))).alias("n"))  # one entry per rule
+    results = by_rule.select(F.inline(F.array(*[F.struct(
+        F.lit(r.model).alias("model"), F.lit(r.column).alias("column_name"), F.lit(r.kind).alias("rule"),
+        F.coalesce(F.col("n")[F.lit(i)][r.kind], F.lit(0)).cast("bigint").alias("failures")) for i, r in numbered])))
+    return results.withColumn("passed", F.col("failures") == 0)

@@ -35,22 +35,31 @@ def dim_customers(stg: DataFrame) -> DataFrame:
     )
 
 
-def dim_customers_history(stg: DataFrame) -> DataFrame:
-    """One row per version of a customer's details, with the span of stamps in which it held.
+def _versions(stg: DataFrame, key: str, details: list[str]) -> DataFrame:
+    """One row per version of a key's details, with the span of stamps in which it held.
 
-    A customer's state at a stamp is its greatest row there; equal successive states are one
-    version. The window sees one row per customer and stamp, however often a row repeats.
+    A key's state at a stamp is its greatest row there; equal successive states are one
+    version. The window sees one row per key and stamp, however often a row repeats.
     """
-    details = ["customer_name", "gender", "date_of_birth", "signup_date", "email", "address"]
-    cleaned = stg.withColumn("email", clean_email(F.col("email")))
-    states = latest_per_key(cleaned, ["customer_id", "load_timestamp"], details)
-    in_order = Window.partitionBy("customer_id").orderBy("load_timestamp")
+    states = latest_per_key(stg.select(key, *details, "load_timestamp"), [key, "load_timestamp"], details)
+    in_order = Window.partitionBy(key).orderBy("load_timestamp")
     before = F.lag(F.struct(*details)).over(in_order)
     versions = states.withColumn("same", before.eqNullSafe(F.struct(*details))).where(~F.col("same"))
-    return versions.select("customer_id", *details, F.col("load_timestamp").alias("valid_from"),
+    return versions.select(key, *details, F.col("load_timestamp").alias("valid_from"),
                            F.lead("load_timestamp").over(in_order).alias("valid_to"))
 
 
+def dim_customers_history(stg: DataFrame) -> DataFrame:
+    """Versions of every customer's details, with the e-mail trimmed and lower-cased."""
+    details = ["customer_name", "gender", "date_of_birth", "signup_date", "email", "address"]
+    return _versions(stg.withColumn("email", clean_email(F.col("email"))), "customer_id", details)
+
+
+def dim_agents_history(stg: DataFrame) -> DataFrame:
+    """Versions of every agent's roster entry."""
+    return _versions(stg, "agent_id", ["agent_name", "experience_type", "state"])
+
+
 def dim_agents(stg: DataFrame) -> DataFrame:
     """Current row per agent id; values of older roster snapshots never mix in."""
     latest = latest_per_key(stg, ["agent_id"], ["load_timestamp"],
@@ -116,6 +125,29 @@ def complaints_with_dimensions(fact: DataFrame, customers: DataFrame, agents: Da
                          "agent_name", "agent_state")
 
 
+def complaints_point_in_time(fact: DataFrame, customers: DataFrame, agents: DataFrame) -> DataFrame:
+    """Each fact row with its customer's and agent's details as they were known at its date.
+
+    ``customers`` and ``agents`` are the histories above. A complaint made before the first
+    version gets that one; without a date, or with an unknown id, the details are NULL. A
+    key's versions travel as one sorted array, so each join finds at most one row per
+    complaint and hot customers can be salted, which a join on time spans would not allow.
+    """
+    def with_details(rows: DataFrame, history: DataFrame, key: str, details: dict[str, str]) -> DataFrame:
+        version = F.struct("valid_from", *[F.col(c).alias(name) for c, name in details.items()])
+        per_key = history.groupBy(key).agg(F.sort_array(F.collect_list(version)).alias("_versions"))
+        joined = skew_safe_left_join(rows, per_key, key)
+        known = F.filter("_versions", lambda v: v["valid_from"] <= F.col("complaint_date"))
+        then = F.when(F.col("complaint_date").isNotNull(),
+                      F.coalesce(F.try_element_at(known, F.lit(-1)), F.try_element_at("_versions", F.lit(1))))
+        return joined.withColumn("_then", then).select(*rows.columns, *[F.col("_then")[n].alias(n) for n in details.values()])
+
+    with_customer = with_details(fact, customers, "customer_id",
+                                 {c: c for c in ("customer_name", "gender", "email", "address")})
+    return with_details(with_customer, agents, "agent_id",
+                        {"agent_name": "agent_name", "experience_type": "experience_type", "state": "agent_state"})
+
+
 def latest_complaint_versions(fact: DataFrame) -> DataFrame:
     """Current state of each complaint: newest row per (complaint id, channel)."""
     return newest_per_complaint(fact, keys=("complaint_id", "channel"))

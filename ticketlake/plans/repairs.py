@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.operators.skew import skew_safe_left_join
@@ -49,3 +49,38 @@ def relink(fact: DataFrame, customers: DataFrame, agents: DataFrame) -> DataFram
     return joined.withColumn("customer_id", F.coalesce("_customer", "customer_id")) \
         .withColumn("agent_id", F.when(F.col("_repaired"), F.col("_agent")).otherwise(F.col("agent_id"))) \
         .select(*fact.columns)
+
+
+# Complaint columns that people type, with the spellings that are right whether or not they occur.
+LABEL_COLUMNS = {"complaint_category": (), "resolution_status": ACCEPTED_STATUSES}
+
+
+def _plain(label: Column) -> Column:
+    return F.lower(F.translate(label, " -", ""))
+
+
+def label_spellings(fact: DataFrame) -> DataFrame:
+    """(column_name, spelling, standard, rows) for every spelling that is to be replaced.
+
+    Spellings that differ only in case, spaces and hyphens belong together. Their standard is
+    the right spelling, if one is set for the column, else the one that most rows use (of equals
+    the least). Rows are counted once for all columns.
+    """
+    labels = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("spelling")) for c in LABEL_COLUMNS])
+    counts = fact.select(F.inline(labels)).where("spelling is not null") \
+        .groupBy("column_name", "spelling").agg(F.count(F.lit(1)).alias("rows")).withColumn("plain", _plain(F.col("spelling")))
+    usual = counts.groupBy("column_name", "plain").agg(F.min(F.struct(-F.col("rows"), "spelling"))["spelling"].alias("usual"))
+    right = F.coalesce(*[F.when((F.col("column_name") == column) & (F.col("plain") == _plain(F.lit(s))), F.lit(s))
+                         for column, known in LABEL_COLUMNS.items() for s in known], F.col("usual"))
+    standards = usual.select("column_name", "plain", right.alias("standard"))
+    return counts.join(standards, ["column_name", "plain"]).where("spelling != standard") \
+        .select("column_name", "spelling", "standard", "rows")
+
+
+def standardize_labels(fact: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The fact with each label replaced by its standard spelling; NULL and all else stay."""
+    out = fact
+    for column in LABEL_COLUMNS:
+        standards = spellings.where(F.col("column_name") == column).select(F.col("spelling").alias(column), "standard")
+        out = skew_safe_left_join(out, standards, column).withColumn(column, F.coalesce("standard", column)).drop("standard")
+    return out.select(*fact.columns)
