@@ -143,12 +143,12 @@ def _links_within(tokens: list[np.ndarray], percent: int) -> list[tuple[int, int
     columns = (np.cumsum(count > 1) - 1)[name[kept]]
     order = np.argsort(columns, kind="stable")
     columns, owner = columns[order], owner[kept][order]
-    shared = np.zeros((len(tokens), len(tokens)), np.float32)
+    shared = np.zeros((len(tokens), len(tokens)), np.int64)
     for first in range(0, int(columns[-1]) + 1 if len(columns) else 0, 4096):
         a, b = np.searchsorted(columns, [first, first + 4096])
         part = np.zeros((len(tokens), 4096), np.float32)
         part[owner[a:b], columns[a:b] - first] = 1
-        shared += part @ part.T
+        shared += (part @ part.T).astype(np.int64)  # each part is exact; a 32-bit float's sum would not be
     linked = shared * 100 >= (sizes[:, None] + sizes[None, :] - shared) * percent
     left, forest = np.ones(len(tokens), bool), []
     for seed in range(len(tokens)):
