@@ -123,7 +123,13 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     found = written(repeated_lines(given, key, text, min_words), "line-removals")
     joined = join_to_texts(given.withColumn("__row", F.xxhash64(F.col(key), F.col(text))),
                            found.select(F.col("row").alias("__row"), F.col("lines").alias("__gone")), "__row", "left")
-    kept = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda line, i: ~F.array_contains("__gone", i)), "\n")
+
+    def without_gone(lines: Column) -> Column:
+        # Set difference hashes the positions, so a text with a million removed lines takes one pass.
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__gone"))
+        return F.array_join(F.transform(left, lambda i: lines[i]), "\n")
+
+    kept = F.transform(F.array(F.split(F.col(text), "\n")), without_gone)[0]
     shown = {text: F.when(F.col("__gone").isNull(), F.col(text)).otherwise(kept)}
     return joined.select(*[shown.get(c, F.col(f"`{c}`")).alias(c) for c in given.columns],
                          F.coalesce(F.size("__gone"), F.lit(0)).alias("removed_lines"))
