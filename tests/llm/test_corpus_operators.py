@@ -125,6 +125,13 @@ def test_repeated_lines_leave_the_first_copy(spark):
     assert got == {1: (texts[0][1], 0), 2: ("start\n\nother", 2), 3: (a, 0), 4: (None, 0), 5: ("", 4)}
 
 
+def test_a_long_log_of_repeated_lines_takes_one_pass(spark):
+    lines = 60_000
+    log = spark.createDataFrame([(1, "ping ok\n" * lines + "end")], "doc_id int, text string")
+    (row,) = linededup.remove_repeated_lines(log).collect()
+    assert row.removed_lines == lines - 25 and row.text == "ping ok\n" * 25 + "end"
+
+
 def test_mix_meets_its_targets(spark):
     sizes = spark.range(3000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, F.lit("hot")).when(F.col("id") % 2 == 0, F.lit("b")).alias("source"),
@@ -262,6 +269,22 @@ def test_url_classifier_reads_the_registered_domain(spark):
     assert got == dict.fromkeys(blocked, "block") | dict.fromkeys(allowed, "allow")
 
 
+def test_url_classifier_reads_the_path_and_names_it_has_not_seen(spark):
+    urls = urlfilter.labelled_urls(spark)
+    urls = urls.withColumn("name", F.regexp_extract("url", "(" + "|".join(
+        sorted(urlfilter.BLOCKED_NAMES + urlfilter.ALLOWED_NAMES, key=len, reverse=True)) + ")", 1))
+    page = spark.createDataFrame([(1, "https://example.org/casino-bonus/free-slots/online-pills"),
+                                  (2, "https://example.org/library/chemistry")], "page_id int, url string")
+    assert [r.verdict for r in urlfilter.judge(page, urlfilter.train(urls)).orderBy("page_id").collect()] == ["block", "allow"]
+
+    left_out = F.crc32(F.col("name").cast("binary")) % 5 == 0
+    model = urlfilter.train(urls.where(~left_out))
+    judged = urlfilter.judge(urls.where(left_out), model, key="label").collect()
+    right = sum((r.verdict == "block") == (r.label == 1) for r in judged) / len(judged)
+    print("accuracy on names left out:", right, len(judged))
+    assert right > 0.6
+
+
 def test_empty_tables(spark, docs, encoding, workdir_path):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")

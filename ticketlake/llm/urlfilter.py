@@ -33,11 +33,13 @@ _PREFIXES = ["", "www.", "m.", "blog."]
 _ENDINGS = [".example.com/en/{n}", ".example.org/fr/{n}.html", ".example.net/de/{n}/", ".example.com/es/{n}?page=2"]
 # The same names as sites of their own, under subdomains that say nothing about them.
 _OWN_SITES = ["https://{name}.com/en/{n}", "https://www.{name}.org/fr/{n}.html", "https://shop.{name}.net/de/{n}/", "https://en.{name}.com/es/{n}?page=2"]
+# And as pages of sites whose names say nothing about them.
+_IN_PATHS = ["https://example.org/{name}/{n}", "https://www.example.com/en/{name}.html", "https://pages.example.net/de/{n}/{name}/"]
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """(url, label) with label 1 for blocked: each name as a subdomain and as a site of its own."""
-    forms = [f"https://{prefix}{{name}}{ending}" for prefix, ending in zip(_PREFIXES, _ENDINGS, strict=True)] + _OWN_SITES
+    """(url, label) with label 1 for blocked: each name as a subdomain, as a site of its own and in paths."""
+    forms = [f"https://{prefix}{{name}}{ending}" for prefix, ending in zip(_PREFIXES, _ENDINGS, strict=True)] + _OWN_SITES + _IN_PATHS
     rows = [(form.format(name=name, n=17 * i + 101), label)
             for label, names in ((1.0, BLOCKED_NAMES), (0.0, ALLOWED_NAMES)) for i, name in enumerate(names) for form in forms]
     return spark.createDataFrame(rows, "url string, label double")
