@@ -117,6 +117,23 @@ def test_contamination_finds_items_with_missing_and_repeated_ids(spark, docs):
     assert got == {3: (60, [None]), 4: (60, ["two"]), 5: (60, ["two"])}
 
 
+def test_edited_passages_lie_near_their_items(spark):
+    """Passages with a word changed in every window, a word left out and words put in."""
+    items = [(f"i{n}", _sentence(45)) for n in range(6)]
+    changed, dropped, grown, swapped = (items[n][1].split() for n in range(4))
+    changed[5::9] = ["zzz"] * len(changed[5::9])
+    del dropped[10::12]
+    grown[20:20] = ["very", "much"]
+    swapped = swapped[::-1]
+    texts = [" ".join([_sentence(30), *w, _sentence(30)]) for w in (changed, dropped, grown, swapped)]
+    rows = [*enumerate(texts), (4, items[4][1].upper()), (5, None), (6, ""), (7, _sentence(5000)), (0, texts[0])]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    got = decontaminate.mark(docs, spark.createDataFrame(items, "item_id string, text string"), near=True).collect()
+    assert len(got) == len(rows)
+    assert {r.doc_id: r.near_items for r in got if r.near_items} == {0: ["i0"], 1: ["i1"], 2: ["i2"], 4: ["i4"]}
+    assert {r.doc_id for r in got if r.contaminated} == {2, 4}
+
+
 def test_repeated_lines_leave_the_first_copy(spark):
     a, b = _sentence(30), _sentence(30)
     texts = [(1, f"{a}\n{b}\nend"), (2, f"start\n{a}\n\n{b}\nother"), (3, a), (4, None), (5, f"{a}\n{b}\n{a}\n{b}")]

@@ -73,12 +73,14 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Benchmark passages in every document: words hit, items found, and the verdict."""
+    """Benchmark passages in every document: words hit, items found, the verdict, and the items
+    that lie there with a few words changed."""
     docs, items = table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")
     found = F.coalesce(F.transform("items", lambda i: i.cast("string")), F.array().cast("array<string>"))
-    return decontaminate.mark(docs, items).select(
+    return decontaminate.mark(docs, items, near=True).select(
         "doc_id", "n_words", "n_hit", F.size(found).cast("long").alias("n_items"),
-        F.sha2(F.array_join(F.array_sort(found), ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
+        F.sha2(F.array_join(F.array_sort(found), ",").cast("binary"), 256).alias("items_sha256"), "contaminated",
+        F.array_sort(F.coalesce(F.transform("near_items", lambda i: i.cast("string")), F.array().cast("array<string>"))).alias("near_items"))
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
