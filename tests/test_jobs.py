@@ -63,6 +63,8 @@ def test_interrupted_load_then_rerun_leaves_no_duplicates(spark, workdir):
     assert wh.table("call_logs").count() == 10
     # True per-file counts: 3 and 7 rows, not the table total spread over the files.
     assert _ledger(wh) == {URL + P + "a.parquet": ("ta", 3), URL + P + "b+x's.parquet": ("tb", 7)}
+    counted = wh.rows_per_file("call_logs", result.versions)
+    assert counted.count() == 2 and "ReadSchema: struct<>" in counted._jdf.queryExecution().executedPlan().toString()
     before = sorted(tuple(r) for r in wh.ledger.read().collect())
     again = loadjob.load_table(wh, "call_logs", lake, tables.listing(), "2026-01-02 06:00:00")
     assert again.status == "skipped"

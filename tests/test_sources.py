@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ticketlake.jobs import extract
 from ticketlake.sources import csv_files, json_files
 from ticketlake.sources.listing import inventory, list_files, with_content_tags
+from ticketlake.sources.named_files import read_named, write_named, written_names
 from ticketlake.sources.sheets import grid_to_table
 
 
@@ -140,6 +141,16 @@ def test_every_input_gets_the_lake_file_it_reports(spark, workdir):
     assert again.count() == 0 and dict(again.dtypes)["dateofbirth"] == "date"
 
 
+def test_names_without_rows_become_empty_files(spark, workdir):
+    rows = spark.createDataFrame([(1, "a/full.parquet"), (2, "a/full.parquet")], "v int, name string")
+    names = ["a/full.parquet", "a/none 1.parquet", "b/none [2].parquet"]
+    for _ in range(2):  # a repeated write replaces its files
+        assert write_named(rows, f"{workdir}/named", "name", names) == names
+        got = read_named(spark, f"{workdir}/named", names, rows.drop("name").schema, "name").collect()
+        assert sorted(map(tuple, got)) == [(1, names[0]), (2, names[0])]
+        assert sorted(r.name for r in written_names(spark, f"{workdir}/named", "name").collect()) == names
+
+
 def test_web_form_exports_become_lake_files(spark, workdir):
     moment = dt.datetime(2025, 11, 20, 10, 0, 0, 123999)
     rows = spark.createDataFrame([(1, "R1", "", moment), (2, "R1", "", moment)],
