@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 
 from ticketlake.jobs import load as loadjob
 from ticketlake.jobs.backfill import replay_daily
+from ticketlake.jobs.erase import erase_customers
 from ticketlake.jobs.load import raw_schema
+from ticketlake.jobs.marts import MartStore
+from ticketlake.layout import COMPLAINT_TABLES
 from ticketlake.plans.marts import COMPLAINT_TIEBREAK
+from ticketlake.plans.tracking import staged_fact
 from ticketlake.schemas import COMPLAINT, COMPLAINT_COLUMNS, LAKE_LISTING, LEDGER
 from ticketlake.sources.lake import LandedFeeds, ParquetLake
+from ticketlake.sources.listing import list_files, with_content_tags
+from ticketlake.sources.named_files import write_named
 from ticketlake.sources.tables import TableSet
 from ticketlake.streaming.complaints import run_complaint_stream
 
@@ -231,7 +237,6 @@ def _complaint(complaint_id, status, day):
 
 
 def test_a_merge_writes_only_the_buckets_of_its_ids(spark, workdir):
-    from ticketlake.jobs.marts import MartStore
     from ticketlake.schemas import COMPLAINT
 
     store = MartStore(spark, workdir)
@@ -280,3 +285,40 @@ def test_customer_overview_and_open_complaints(spark):
     got = {(r.day.day, r.channel): (r.opened, r.closed, r.open) for r in reports.daily_open_complaints(current).collect()}
     assert len(got) == 4 * 3 and got[1, "call"] == (1, 0, 1) and got[2, "call"] == (0, 0, 1) and got[3, "call"] == (0, 1, 0)
     assert got[4, "call"] == (1, 1, 0) and got[4, "webform"] == (0, 0, 1) and got[4, "social"] == (0, 0, 0)
+
+
+def test_erased_customers_are_gone_from_every_store(spark, workdir):
+    c = "raw_datas/customers/"
+    people = [("CUS07", c + "only.parquet"), ("CUS07", c + "both [1].parquet"), ("CUS1", c + "both [1].parquet"), (None, c + "other.parquet")]
+    customers = spark.createDataFrame(people, "customer_id string, source_file string")
+    calls = [_call("a", P + "a.parquet"), _call("a", P + "a.parquet"), _call("b", P + "b.parquet")]
+    calls += [(n, " cus07 ", *row[2:]) for n, row in (("c", calls[0]), ("d", calls[2]))]
+    raw = {"customers": customers, "call_logs": spark.createDataFrame(calls, raw_schema("call_logs"))}
+    wh, store = loadjob.Warehouse(spark, f"{workdir}/warehouse"), MartStore(spark, f"{workdir}/marts")
+    for name in ("customers", *COMPLAINT_TABLES):
+        empty = spark.createDataFrame([], raw_schema(name))
+        rows = empty.unionByName(raw[name], allowMissingColumns=True) if name in raw else empty
+        key = f"{wh.layout.prefix(name)}none.parquet"
+        write_named(rows.withColumnRenamed("source_file", "_lake_file"), f"{workdir}/lake", "_lake_file", [key])
+    files = list_files(spark, f"{workdir}/lake")
+    listing = with_content_tags(spark, f"{workdir}/lake", files).select(*LAKE_LISTING.fieldNames())
+    lake = ParquetLake(spark, f"{workdir}/lake")
+    loadjob.load_tables(wh, wh.layout.table_names, lake, listing, "2026-01-01 06:00:00")
+    for _ in range(2):
+        store.write_fact(staged_fact({t: wh.table(t) for t in COMPLAINT_TABLES}))
+    requests = spark.createDataFrame([("CUS07",), ("Cus07 ",), (None,)], "customer_id string")
+
+    report = erase_customers(requests, f"{workdir}/lake", wh, store)
+    assert sorted(map(tuple, report.collect())) == [
+        ("call_logs", P + "a.parquet", 3, 1), ("call_logs", P + "b.parquet", 2, 1),
+        ("customers", c + "both [1].parquet", 2, 1), ("customers", c + "only.parquet", 1, 1)]
+    ids = [("a", "CUS1"), ("a", "CUS1"), ("b", "CUS1"), ("c", None), ("d", None)]
+    assert sorted(map(tuple, wh.table("call_logs").select("call_id", "customer_id").collect())) == ids
+    assert sorted(map(tuple, store.facts.read().select("complaint_id", "customer_id").collect())) == ids
+    assert len(store.facts.manifests.numbers()) == 1
+    assert sorted(str(r[0]) for r in wh.table("customers").select("customer_id").collect()) == ["CUS1", "None"]
+    # The rewritten files count as loaded, and a second run has nothing to do.
+    files = list_files(spark, f"{workdir}/lake")
+    again = with_content_tags(spark, f"{workdir}/lake", files).select(*LAKE_LISTING.fieldNames())
+    assert {r.status for r in loadjob.load_tables(wh, wh.layout.table_names, lake, again, "2026-01-02 06:00:00")} == {"skipped"}
+    assert erase_customers(requests, f"{workdir}/lake", wh, store).isEmpty()

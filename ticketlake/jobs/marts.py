@@ -25,12 +25,24 @@ class MartStore:
         self.root = root.rstrip("/")
         self.facts = BucketedTable(spark, f"{self.root}/fact_complaints", COMPLAINT, "complaint_id")
         self.changes = SnapshotTable(spark, f"{self.root}/fact_changes", COMPLAINT)
+        self._dimensions: dict[str, SnapshotTable] = {}
 
     def publish_dimension(self, name: str, df: DataFrame) -> DataFrame:
         """Write dimension ``name`` in full as its next snapshot and return it as written."""
-        table = SnapshotTable(self.spark, f"{self.root}/{name}", df.schema)
+        table = self._dimensions.setdefault(name, SnapshotTable(self.spark, f"{self.root}/{name}", df.schema))
+        table.schema = df.schema
         return table.read(table.write(df))
 
+    def delete_older(self, *dimensions: str) -> None:
+        """Delete all but the newest snapshots of the fact and of ``dimensions``, and all noted
+        changes, as far as this object wrote them."""
+        self.facts.delete_older()
+        for table, numbers in [(self.changes, self.changes.numbers()),
+                               *((t, t.numbers()[:-1]) for t in map(self._dimensions.get, dimensions))]:
+            for number in numbers:
+                if table.made(number):
+                    table.delete(number)
+
     def write_fact(self, df: DataFrame) -> DataFrame:
         """Write a full fact build as the next snapshot and return it as written."""
         return self.facts.read(self.facts.write(df))

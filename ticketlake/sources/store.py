@@ -99,6 +99,10 @@ class SnapshotTable:
         self._made.add(number)
         return number
 
+    def made(self, number: int) -> bool:
+        """Whether this object wrote the snapshot."""
+        return number in self._made
+
     def delete(self, number: int) -> None:
         """Delete a snapshot that this object wrote; others are left to whoever made them."""
         if number not in self._made:
@@ -164,6 +168,19 @@ class BucketedTable:
         manifest = self.spark.createDataFrame([*rows, *map(tuple, untouched)], MANIFEST)
         return self.manifests.write(manifest.coalesce(1), number)
 
+    def delete_older(self) -> None:
+        """Delete the snapshots before the newest that this object wrote, and the row folders that
+        no snapshot left refers to."""
+        *older, newest = self.manifests.numbers()
+        mine = [n for n in older if self.manifests.made(n)]
+        kept = {r.folder.rsplit("/", 1)[0] for n in {*older, newest} - set(mine) for r in self.manifest(n)}
+        for number in mine:
+            folder = f"{self.root}/rows/snapshot-{number:06d}"
+            if folder not in kept:
+                fs, path = file_system(self.spark, folder)
+                fs.delete(path, True)
+            self.manifests.delete(number)
+
     def merge(self, changes: DataFrame) -> int:
         """Replace the rows of every key in ``changes``, a written table, and add its rows."""
         touched = {r.bucket for r in changes.select(self._bucket().alias("bucket")).distinct().collect()}
@@ -204,6 +221,10 @@ class RawTable:
          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(VERSION_COLUMN).parquet(self.root))
 
+    def empty_version(self, version: str) -> None:
+        """Replace a version's rows by none."""
+        self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(f"{self.root}/{VERSION_COLUMN}={version}")
+
     def append(self, rows: DataFrame, version: str) -> None:
         """Untracked append: rows go to a fresh partition, so running twice adds them twice."""
         tagged = rows.withColumn(VERSION_COLUMN, F.lit(version))
