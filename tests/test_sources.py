@@ -53,6 +53,16 @@ def test_csv_columns_bind_by_each_files_own_header(spark, workdir):
         "raw_datas/callcenters/it's three.parquet"}
 
 
+def test_one_task_reads_the_headers_of_many_small_files(spark, workdir):
+    src = workdir.removeprefix("file:") + "/small"
+    paths = [f"{src}/{i:02d}.csv" for i in range(40)]
+    for i, path in enumerate(paths):
+        _write(path, f'\n"No. {i},\nof calls",Name\n' + "1,Ann\n" * i)
+    headers = csv_files.sniff_headers(spark, paths)
+    assert headers.rdd.getNumPartitions() < 20
+    assert sorted((r.path, *r.header) for r in headers.collect()) == [(p, f"No. {i},\nof calls", "Name") for i, p in enumerate(paths)]
+
+
 def test_csv_dialect_quotes_newlines_and_null_tokens(spark, workdir):
     src = f"{_local(workdir)}/src/customers"
     # A made-up customer export: a doubled quote, an embedded newline, a null token and spaces kept.
