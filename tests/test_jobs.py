@@ -166,6 +166,14 @@ def test_daily_replay_equals_the_closed_form(spark, workdir):
     assert got == sorted(expected, key=repr)
 
 
+def test_a_replay_stores_each_change_once(spark, workdir):
+    rows = [_complaint(f"old {i}", "Backlog", 1) for i in range(50)] + [_complaint("old 0", "Resolved", d) for d in range(2, 7)]
+    facts = replay_daily(spark, spark.createDataFrame(rows, COMPLAINT), f"{workdir}/replay")
+    stored = spark.read.option("recursiveFileLookup", True).schema("complaint_id string").parquet(facts.root)
+    assert stored.count() == len(rows)
+    assert facts.row_counts() == {n: facts.read(n).count() for n in range(6)} == dict.fromkeys(range(6), 50)
+
+
 def test_stream_resumes_without_repeating_or_losing_files(spark, workdir):
     root = workdir.removeprefix("file:")
     folder = f"{root}/stream/call_logs"

@@ -8,7 +8,7 @@ from ticketlake.jobs.backfill import expire_snapshots, replay_daily
 from ticketlake.layout import COMPLAINT_TABLES
 from ticketlake.plans.tracking import staged_fact
 from ticketlake.session import new_workspace
-from ticketlake.sources.store import SnapshotTable
+from ticketlake.sources.store import MergeLog
 from ticketlake.sources.tables import TableSet
 
 
@@ -17,7 +17,7 @@ def daily_replay_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _replayed(spark, tables_dir).read()
 
 
-def _replayed(spark: SparkSession, tables_dir: str) -> SnapshotTable:
+def _replayed(spark: SparkSession, tables_dir: str) -> MergeLog:
     t = TableSet(spark, tables_dir)
     staged = staged_fact({name: t.raw(name) for name in COMPLAINT_TABLES})
     return replay_daily(spark, staged, new_workspace(spark, "backfill"))

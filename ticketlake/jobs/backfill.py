@@ -1,9 +1,9 @@
 """Backfill the complaint fact by replaying the daily cycle over a span of load days.
 
 The first day is a full build of that day's staged rows; every later day is the strict-mark
-merge of that day's rows into the previous day's snapshot. Each day writes its own fact
-snapshot, and the next day reads that snapshot back, so every day's plan starts from files
-rather than from a lineage that grows with the number of days.
+merge of that day's rows into the previous day's snapshot. Each day leaves its own fact
+snapshot. It stores the rows that the day's merge brought in, and reading it merges them with the
+days before, so a replay writes every change once instead of the whole fact every day.
 
 Staged rows are written once, partitioned by load date, so each day reads only its own
 partition. The list of days with their greatest stamps (one row per calendar day) is the
@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions.timestamps import ts_literal
-from ticketlake.plans.marts import merge_fact
+from ticketlake.plans.marts import fact_changes
 from ticketlake.schemas import COMPLAINT, COMPLAINT_COLUMNS
-from ticketlake.sources.store import SnapshotTable, list_children
+from ticketlake.sources.store import MergeLog, list_children
 
 DAY_COLUMN = "load_date"
 
@@ -32,8 +32,8 @@ def stage_by_day(staged: DataFrame, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def replay_daily(spark: SparkSession, staged: DataFrame, root: str) -> SnapshotTable:
-    """Replay the daily cycle over every load date in ``staged``; returns the snapshot table.
+def replay_daily(spark: SparkSession, staged: DataFrame, root: str) -> MergeLog:
+    """Replay the daily cycle over every load date in ``staged``; returns the fact's snapshots.
 
     Snapshot ``i`` is the fact after the ``i``-th day (0 is the first day's full build).
     Each replay needs a folder of its own: days of an earlier one would mix with it.
@@ -46,21 +46,21 @@ def replay_daily(spark: SparkSession, staged: DataFrame, root: str) -> SnapshotT
     # the greatest stamp seen so far, since the row carrying it is the newest of its id and
     # is never replaced; so each day's mark is known without scanning the fact again.
     days = by_day.groupBy(DAY_COLUMN).agg(F.max("load_timestamp").alias("newest")).orderBy(DAY_COLUMN).collect()
-    facts = SnapshotTable(spark, f"{root}/fact", COMPLAINT)
+    facts = MergeLog(spark, f"{root}/fact", COMPLAINT, "complaint_id")
     mark = None
     for i, day in enumerate(days):
         todays = by_day.where(F.col(DAY_COLUMN) == F.lit(day[DAY_COLUMN])).select(*COMPLAINT_COLUMNS)
         if i == 0:
-            facts.write(todays, 0)
+            facts.full.write(todays, 0)
         else:
             mark_col = ts_literal(mark) if mark is not None else F.lit(None).cast("timestamp_ntz")
-            facts.write(merge_fact(facts.read(i - 1), todays, use_mark=True, mark=mark_col), i)
+            facts.write_changes(fact_changes(todays, todays, use_mark=True, mark=mark_col), i)
         if day["newest"] is not None and (mark is None or day["newest"] > mark):
             mark = day["newest"]
     return facts
 
 
-def expire_snapshots(facts: SnapshotTable, keep_days: int = 7) -> DataFrame:
+def expire_snapshots(facts: MergeLog, keep_days: int = 7) -> DataFrame:
     """Delete the snapshots of a replay whose day lies more than ``keep_days`` before the last one.
 
     ``facts`` is what ``replay_daily`` returned, so only snapshots of that replay can go. Returns
@@ -70,13 +70,7 @@ def expire_snapshots(facts: SnapshotTable, keep_days: int = 7) -> DataFrame:
     spark = facts.spark
     by_day = spark.read.parquet(facts.root.removesuffix("/fact") + "/staged_by_day")
     days = [r[0] for r in by_day.select(DAY_COLUMN).distinct().orderBy(DAY_COLUMN).collect()]
-    numbers = facts.numbers()
-    # Rows are counted from the files' footers, all snapshots in one pass.
-    number = F.regexp_extract("_metadata.file_path", r"/snapshot-(\d+)/", 1).cast("int")
-    counts = dict(spark.read.schema(facts.schema).parquet(*[facts.path(n) for n in numbers])
-                  .groupBy(number.alias("n")).agg(F.count(F.lit(1)).alias("rows")).collect())
-    rows = [(days[n], counts.get(n, 0), days[n] is not None and (days[-1] - days[n]).days <= keep_days) for n in numbers]
-    for n, (_, _, kept) in zip(numbers, rows, strict=True):
-        if not kept:
-            facts.delete(n)
+    rows = [(days[n], count, days[n] is not None and (days[-1] - days[n]).days <= keep_days) for n, count in facts.row_counts().items()]
+    kept = [n for n, row in zip(facts.numbers(), rows, strict=True) if row[2]]
+    facts.delete_before(kept[0] if kept else facts.latest_number())
     return spark.createDataFrame(rows, "snapshot_date date, rows bigint, kept boolean")
