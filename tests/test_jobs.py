@@ -174,6 +174,17 @@ def test_a_replay_stores_each_change_once(spark, workdir):
     assert facts.row_counts() == {n: facts.read(n).count() for n in range(6)} == dict.fromkeys(range(6), 50)
 
 
+def test_stored_repairs_reach_the_fact_without_salting(spark, workdir):
+    from ticketlake.jobs.marts import MartStore
+    from ticketlake.plans.repairs import relink
+
+    fact = spark.createDataFrame([("1", " cus1", "A1.0"), ("2", "CUS1", "nan"), ("3", "x", "A1")], "complaint_id string, customer_id string, agent_id string")
+    known = spark.createDataFrame([("CUS1",)], "customer_id string"), spark.createDataFrame([("A1",)], "agent_id string")
+    linked = relink(fact, *known, MartStore(spark, f"{workdir}/relink").publish_dimension)
+    assert "explode" not in linked._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, linked.collect())) == [("1", "CUS1", "A1"), ("2", "CUS1", None), ("3", "x", "A1")]
+
+
 def test_stream_resumes_without_repeating_or_losing_files(spark, workdir):
     root = workdir.removeprefix("file:")
     folder = f"{root}/stream/call_logs"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +29,13 @@ def with_broken_rules(complaints: DataFrame, customers: DataFrame) -> DataFrame:
     return joined.select(*complaints.columns, names.alias("broken_rules"))
 
 
-def relink(fact: DataFrame, customers: DataFrame, agents: DataFrame) -> DataFrame:
+def relink(fact: DataFrame, customers: DataFrame, agents: DataFrame,
+           stored: Callable[[str, DataFrame], DataFrame] = lambda name, repairs: repairs) -> DataFrame:
     """The fact with damaged customer and agent ids replaced by the ids they stand for.
 
-    Repairs are worked out once per distinct unknown id and then joined to the rows.
+    Repairs are worked out once per distinct unknown id and then joined to the rows. ``stored`` may
+    write them (``customer_repairs``, ``agent_repairs``) and return them as written: their size is
+    then known, and a few repairs reach the fact without a shuffle of it.
     """
     plain = F.lower(F.trim("customer_id"))
     one_meaning = customers.groupBy(plain.alias("plain")).agg(
@@ -45,7 +50,8 @@ def relink(fact: DataFrame, customers: DataFrame, agents: DataFrame) -> DataFram
     agent_repairs = cut.join(known, "_agent", "left_semi").select("agent_id", "_agent").unionByName(missing) \
         .withColumn("_repaired", F.lit(True))
 
-    joined = skew_safe_left_join(skew_safe_left_join(fact, customer_repairs, "customer_id"), agent_repairs, "agent_id")
+    joined = skew_safe_left_join(skew_safe_left_join(fact, stored("customer_repairs", customer_repairs), "customer_id"),
+                                 stored("agent_repairs", agent_repairs), "agent_id")
     return joined.withColumn("customer_id", F.coalesce("_customer", "customer_id")) \
         .withColumn("agent_id", F.when(F.col("_repaired"), F.col("_agent")).otherwise(F.col("agent_id"))) \
         .select(*fact.columns)
