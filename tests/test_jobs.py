@@ -174,6 +174,19 @@ def test_a_replay_stores_each_change_once(spark, workdir):
     assert facts.row_counts() == {n: facts.read(n).count() for n in range(6)} == dict.fromkeys(range(6), 50)
 
 
+def test_more_days_of_a_replay_take_no_more_jobs(spark, workdir):
+    def jobs(days):
+        rows = [_complaint(f"id {d % 4}", "Backlog", d) for d in range(1, days + 1)]
+        spark.sparkContext.setJobGroup(f"replay of {days} days", "")
+        facts = replay_daily(spark, spark.createDataFrame(rows, COMPLAINT), f"{workdir}/replay-{days}")
+        found = spark.sparkContext.statusTracker().getJobIdsForGroup(f"replay of {days} days")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert facts.numbers() == list(range(days))
+        return len(found)
+
+    assert jobs(25) <= jobs(5) + 3
+
+
 def test_stored_repairs_reach_the_fact_without_salting(spark, workdir):
     from ticketlake.jobs.marts import MartStore
     from ticketlake.plans.repairs import relink

@@ -5,9 +5,9 @@ merge of that day's rows into the previous day's snapshot. Each day leaves its o
 snapshot. It stores the rows that the day's merge brought in, and reading it merges them with the
 days before, so a replay writes every change once instead of the whole fact every day.
 
-Staged rows are written once, partitioned by load date, so each day reads only its own
-partition. The list of days with their greatest stamps (one row per calendar day) is the
-only thing collected.
+A merge needs from the days before only their greatest stamp, its mark. So the marks of all days are
+found first, and one job then works out what every day's merge brings in. The list of days with
+their greatest stamps (one row per calendar day) is the only thing collected.
 """
 
 from __future__ import annotations
@@ -15,10 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.functions.timestamps import ts_literal
 from ticketlake.plans.marts import fact_changes
-from ticketlake.schemas import COMPLAINT, COMPLAINT_COLUMNS
-from ticketlake.sources.store import MergeLog, list_children
+from ticketlake.schemas import COMPLAINT
+from ticketlake.sources.store import SNAPSHOT_COLUMN, MergeLog, list_children
 
 DAY_COLUMN = "load_date"
 
@@ -47,16 +46,19 @@ def replay_daily(spark: SparkSession, staged: DataFrame, root: str) -> MergeLog:
     # is never replaced; so each day's mark is known without scanning the fact again.
     days = by_day.groupBy(DAY_COLUMN).agg(F.max("load_timestamp").alias("newest")).orderBy(DAY_COLUMN).collect()
     facts = MergeLog(spark, f"{root}/fact", COMPLAINT, "complaint_id")
-    mark = None
+    merges, mark = [], None
     for i, day in enumerate(days):
-        todays = by_day.where(F.col(DAY_COLUMN) == F.lit(day[DAY_COLUMN])).select(*COMPLAINT_COLUMNS)
         if i == 0:
-            facts.full.write(todays, 0)
+            facts.full.write(by_day.where(F.col(DAY_COLUMN) == F.lit(day[DAY_COLUMN])), 0)
         else:
-            mark_col = ts_literal(mark) if mark is not None else F.lit(None).cast("timestamp_ntz")
-            facts.write_changes(fact_changes(todays, todays, use_mark=True, mark=mark_col), i)
+            merges.append((day[DAY_COLUMN], i, mark))
         if day["newest"] is not None and (mark is None or day["newest"] > mark):
             mark = day["newest"]
+    if merges:
+        marked = by_day.join(F.broadcast(spark.createDataFrame(
+            merges, f"{DAY_COLUMN} date, {SNAPSHOT_COLUMN} int, mark timestamp_ntz")), DAY_COLUMN)
+        changes = fact_changes(marked, marked, mark=F.col("mark"), keys=(SNAPSHOT_COLUMN, "complaint_id"))
+        facts.write_changes(changes, [number for _, number, _ in merges])
     return facts
 
 
