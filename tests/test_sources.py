@@ -271,3 +271,13 @@ def test_inventory_lists_every_file_with_its_tag(spark, workdir):
     # Files beyond the bound are hashed in pieces.
     again = with_content_tags(spark, root, found.drop("etag"), whole_bytes=2)
     assert {tuple(r) for r in again.collect()} == want
+
+
+def test_tasks_write_each_name_once_and_report_it(spark, workdir):
+    from ticketlake.sources.named_files import write_parts
+
+    rows = spark.range(3000).select("id", F.concat(F.lit("a b/%"), F.col("id") % 60).alias("name"))
+    found = write_parts(rows, f"{workdir}/parts", "name")
+    assert sorted(found) == sorted(f"a b/%{i}" for i in range(60))
+    for name in ("a b/%0", "a b/%59"):
+        assert sorted(r.id for r in spark.read.parquet(*found[name]).collect()) == list(range(int(name[5:]), 3000, 60))
