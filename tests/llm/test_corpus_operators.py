@@ -177,6 +177,19 @@ def test_words_cut_into_pieces_get_the_tokenizers_ids():
         assert encoder.words[word.encode()] == encoder._whole(word), word
 
 
+def test_a_large_vocabulary_stays_remembered():
+    """150,000 words made up for the test: each is encoded once, also for its other spellings."""
+    encoder = tokenfiles.Encoder(word_encoding())
+    encode, encoded = encoder._piece, []
+    encoder._piece = lambda piece: encoded.append(piece) or encode(piece)
+    letters = "bcdfghjklmnprstvwxyz"
+    words = ["".join(letters[i // 20 ** k % 20] for k in range(5)) for i in range(150_000)]
+    text = " ".join(words).encode()
+    assert encoder(text) == encoder(text)
+    assert len(encoded) == len(words)
+    assert encoder(words[-1].capitalize().encode()) == encoder(words[-1].encode()) and len(encoded) == len(words)
+
+
 def test_token_files_round_trip(spark, docs, rows, encoding, workdir_path):
     from tokenizers import Tokenizer
 
