@@ -247,6 +247,20 @@ def test_every_training_word_teaches_its_spelling(spark):
         assert min(scores[s] for s in taught) > max(scores[s] for s in strange)
 
 
+def test_mixing_weights_learn_from_every_byte_read():
+    """One order foretells each bit, and the others only guess."""
+    pick, mixer, gate, scores = np.random.default_rng(5), languagemodel.Mixer(), np.full((8, 50), 2), []
+    for _ in range(40):
+        bit = pick.integers(0, 2, (8, 50))
+        odds = pick.normal(0, 1, (languagemodel.ORDERS, 8, 50))
+        odds[3] = np.where(bit > 0, 1.5, -1.5)
+        scores.append(mixer.log10(bit, odds, gate).mean())
+        mixer.learn(bit, odds, gate, np.ones(50))
+    assert all(np.mean(later) > np.mean(earlier) + 0.02 for earlier, later in ((scores[:2], scores[4:8]), (scores[4:8], scores[-8:])))
+    assert mixer.weights[3, 2] > 2 > 0.3 > abs(mixer.weights[[0, 1, 2, 4], 2]).max()
+    assert (mixer.weights[:, [0, 1, 3, 4, 5]] == 0.3).all()
+
+
 def test_held_out_texts_are_likelier_than_by_word_counts(spark, data_root):
     """On a small corpus the word counts win: they give every new word a share, not all together."""
     docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet"))
