@@ -281,3 +281,21 @@ def test_tasks_write_each_name_once_and_report_it(spark, workdir):
     assert sorted(found) == sorted(f"a b/%{i}" for i in range(60))
     for name in ("a b/%0", "a b/%59"):
         assert sorted(r.id for r in spark.read.parquet(*found[name]).collect()) == list(range(int(name[5:]), 3000, 60))
+
+
+def test_many_files_are_listed_by_few_tasks(spark, workdir):
+    from ticketlake.sources.store import open_files
+
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    paths = [f"{_local(workdir)}/many [{i}].txt" for i in range(max(tasks, 32) + 10)]
+    for path in paths:
+        _write(path, "x\n")
+    spark.sparkContext.setJobGroup("listing", "listing")
+    try:
+        lines = open_files(spark, paths, kind="text")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert [s.numTasks for s in stages] == [tasks]
+    assert lines.count() == len(paths)
