@@ -299,3 +299,13 @@ def test_many_files_are_listed_by_few_tasks(spark, workdir):
     stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
     assert [s.numTasks for s in stages] == [tasks]
     assert lines.count() == len(paths)
+
+
+def test_stream_notes_are_filled_one_after_the_other(spark, workdir):
+    from ticketlake.streaming.complaints import note_arrivals
+
+    for i in range(25):
+        _write(f"{_local(workdir)}/calls/{i}.parquet", "x")
+    note_arrivals(spark, {"call_logs": f"{workdir}/calls"}, f"{workdir}/notes", 10)
+    notes = spark.read.parquet(f"{workdir}/notes").groupBy("_metadata.file_path").count().collect()
+    assert sorted(n["count"] for n in notes) == [5, 10, 10]
